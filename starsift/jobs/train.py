@@ -170,7 +170,8 @@ def _train_contender(
 ) -> _Contender:
     started = time.monotonic()
     if code == LOGISTIC:
-        model, parameters = fit_model(code, data.full, settings), {}
+        model = fit_model(code, data.full, settings)
+        parameters = {"max_iterations": settings.logistic_iterations}
     elif code == NETWORK:
         model, parameters = fit_main_network(data, out, settings), asdict(settings.network)
     else:

@@ -10,18 +10,16 @@ from starsift.sources.files import require
 Schema = StructType | str
 
 # Options under which any text, null and empty ones included, survives a round trip.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "text": {},
-    "json": {"ignoreNullFields": "false", "mode": "FAILFAST"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_WRITE_OPTIONS = {"json": {"ignoreNullFields": False}, "csv": _CSV}
+_READ_OPTIONS = {
+    "json": {"mode": "FAILFAST"},
+    "csv": _CSV | {"mode": "FAILFAST", "multiLine": True, "nullValue": "\0"},
 }
 
 
@@ -39,7 +37,7 @@ def read_table(
 ) -> DataFrame:
     """Read a table, failing with a clear message about ``what`` if it is not there."""
     require(spark, path, what)
-    return spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
+    return spark.read.load(path, file_format, schema, **_READ_OPTIONS.get(file_format, {}))
 
 
 def named_table(
@@ -51,7 +49,7 @@ def named_table(
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` and return it as read back with its declared schema."""
-    rows.write.options(**_FORMAT_OPTIONS[file_format]).save(path, file_format, "overwrite")
+    rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
     return read_table(rows.sparkSession, path, "written table", rows.schema, file_format)
 
 
