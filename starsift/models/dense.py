@@ -10,6 +10,8 @@ import numpy as np
 # Weights with a row per input and a column per unit, and the units' biases.
 Layer = tuple[np.ndarray, np.ndarray]
 
+_TILE_ROWS = 96
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log-odds as a probability; extreme values saturate at 0 and 1."""
@@ -29,14 +31,22 @@ class DenseModel:
     layers: Sequence[Layer]
 
     def output(self, rows: np.ndarray) -> np.ndarray:
-        """The log-odds of class 1 for each encoded row."""
-        for weights, bias in self.layers[:-1]:
-            rows = rows @ weights
-            rows += bias
-            np.maximum(rows, 0, out=rows)
-        weights, bias = self.layers[-1]
-        return (rows @ weights + bias)[:, 0]
+        """The log-odds of class 1 for each encoded row.
+
+        Matrix products round differently for different shapes. Rows go through in tiles of one
+        shape, so that equal rows get equal scores in whichever batch they arrive.
+        """
+        n_tiles = -(-len(rows) // _TILE_ROWS)
+        padded = np.zeros((n_tiles * _TILE_ROWS, rows.shape[1]), rows.dtype)
+        padded[: len(rows)] = rows
+        return np.concatenate(list(map(self._forward, np.split(padded, n_tiles))))[: len(rows)]
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each encoded row."""
         return sigmoid(self.output(rows))
+
+    def _forward(self, tile: np.ndarray) -> np.ndarray:
+        for weights, bias in self.layers[:-1]:
+            tile = np.maximum(tile @ weights + bias, 0)
+        weights, bias = self.layers[-1]
+        return (tile * weights.T).sum(axis=1) + bias

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -100,6 +101,14 @@ class Encoder:
         """The columns that the encoder reads."""
         return list(dict.fromkeys(slot.source_column for slot in self.slots))
 
+    def has_slots_of(self, other: Encoder) -> bool:
+        """Whether both encoders have the same slots, apart from rounding in their statistics."""
+        return self.feature_names == other.feature_names and all(
+            math.isclose(getattr(mine, name), getattr(theirs, name), abs_tol=NOISE)
+            for mine, theirs in zip(self.slots, other.slots)
+            for name in ("fill_number", "center", "spread")
+        )
+
     def only(self, positions: Sequence[int]) -> Encoder:
         """An encoder for some of the slots, which reads only their columns."""
         return Encoder([self.slots[position] for position in positions], self.pooled_levels)

@@ -28,4 +28,5 @@ def map_matrix(function: Callable[[np.ndarray], np.ndarray], arrays: Column | st
     def apply_to_batch(batch: pa.Array) -> pa.Array:
         return from_matrix(function(to_matrix(batch)).astype(np.float64, copy=False))
 
-    return apply_to_batch(arrays)
+    # Otherwise the optimizer copies the call into filters on its result and runs it twice.
+    return apply_to_batch.asNondeterministic()(arrays)

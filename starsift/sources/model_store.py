@@ -4,6 +4,9 @@
 - ``pooled_levels``: the rare levels behind the encoder's ``pool`` slots, if it has any.
 - ``tree_nodes``: one row per node of the tree, forest and boosted models.
 - ``unit_weights``: one row per unit of the logistic model and the network.
+
+Training jobs write one such store per model, into subfolders named by model code. Loading accepts
+a store or a folder of them.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ class MissingModelError(FileNotFoundError):
 
 
 def save_models(spark: SparkSession, folder: str, model_set: ModelSet) -> None:
-    """Store an encoder and its models, replacing those tables in the folder."""
+    """Store an encoder and its models in place of those that the folder held before."""
     encoder = model_set.encoder
     slots = (asdict(slot) | {"slot": position} for position, slot in enumerate(encoder.slots))
     tables = {"encoder_slots": local_table(spark, slots, _SCHEMAS["encoder_slots"]).coalesce(1)}
@@ -59,11 +62,15 @@ def save_models(spark: SparkSession, folder: str, model_set: ModelSet) -> None:
             parts.setdefault("tree_nodes", []).append(_node_rows(code, model, encoder))
         else:
             parts.setdefault("unit_weights", []).extend(_unit_rows(code, model))
-    for name, rows in parts.items():
-        tables[name] = spark.createDataFrame(pa.concat_tables(rows), _SCHEMAS[name]).coalesce(1)
-    side_by_side(
-        spark, [partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items()]
-    )
+    for name in ("tree_nodes", "unit_weights"):
+        if name in parts:
+            rows = pa.concat_tables(parts[name])
+            tables[name] = spark.createDataFrame(rows, _SCHEMAS[name]).coalesce(1)
+        elif exists(spark, table_path(folder, name)):
+            # Earlier models would not fit the new encoder.
+            tables[name] = local_table(spark, [], _SCHEMAS[name])
+    writes = [partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items()]
+    side_by_side(spark, writes)
 
 
 def load_models(spark: SparkSession, folder: str, codes: Sequence[str] = MODEL_CODES) -> ModelSet:
@@ -77,9 +84,19 @@ def load_models(spark: SparkSession, folder: str, codes: Sequence[str] = MODEL_C
 
 def load_available_models(spark: SparkSession, folder: str, codes: Sequence[str]) -> ModelSet:
     """Load the encoder and those of the named models that are there."""
-    if not exists(spark, table_path(folder, "encoder_slots")):
-        raise MissingModelError(f"No stored model in {folder}")
-
+    if exists(spark, table_path(folder, "encoder_slots")):
+        return _load_store(spark, folder, codes)
+    stored = [code for code in codes if exists(spark, f"{folder}/{code}")]
+    if not stored:
+        raise MissingModelError(f"No stored model {', '.join(codes)} in {folder}")
+    parts = side_by_side(spark, [partial(_load_store, spark, f"{folder}/{c}", [c]) for c in stored])
+    encoder = parts[0].encoder
+    if not all(encoder.has_slots_of(part.encoder) for part in parts):
+        raise ValueError(f"The models in {folder} have different encoders; load them one by one")
+    return ModelSet(encoder, {code: model for part in parts for code, model in part.models.items()})
+
+
+def _load_store(spark: SparkSession, folder: str, codes: Sequence[str]) -> ModelSet:
     def read(name: str) -> DataFrame:
         return named_table(spark, folder, name, _SCHEMAS[name])
 
