@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.text import PADDING
+from starsift.functions.text import PADDING, trim_spaces
 
 # Magnitudes below this are rounding noise and are reported as zero.
 NOISE = 1e-12
@@ -23,13 +23,15 @@ _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def _whole_text(pattern: str) -> str:
-    return rf"(?i)\A{PADDING}({pattern}){PADDING}\z"
+    return rf"(?i)\A{PADDING}(?:{pattern}){PADDING}\z"
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, or null. A plain cast would also accept ``5d`` and ``NaN``."""
-    number = F.regexp_extract(text, _whole_text(_DECIMAL), 1).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    # A cast that fails costs an exception, even in try_cast, so bad text never gets that far.
+    number = F.when(text.rlike(_whole_text(_DECIMAL)), trim_spaces(text).cast("double"))
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return nan_to_null(number % math.inf)
 
 
 def parse_flag(text: Column) -> Column:
@@ -41,7 +43,7 @@ def parse_flag(text: Column) -> Column:
 
 def nan_to_null(number: Column) -> Column:
     """Spark orders NaN above every number, so a missing value must be null before comparing."""
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None))
 
 
 def is_present(number: Column) -> Column:

@@ -41,6 +41,16 @@ def array_of(expressions: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<{element_type}>)")
 
 
+def compiled_in_pieces(column: Column) -> Column:
+    """The same value, but keeping the projection that holds it out of whole-stage code generation.
+
+    A fused stage is one Java method, and the JVM only interprets methods above 8 kB, which makes a
+    projection of many features several times slower. Spark does not fuse higher-order functions;
+    around one, it compiles the projection as many small methods.
+    """
+    return F.when(F.expr("exists(array(true), always -> always)"), column)
+
+
 def text_at(texts: Iterable[str], index: Column) -> Column:
     """The text at a zero-based index, so that rows carry a small number until the last step."""
     return F.get(array_of(map(text_literal, texts), "STRING"), index)

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 
 # Unicode white space plus the separators U+001C to U+001F, as the inside of a regex class.
-SPACES = (
-    r"\t-\r\x1c-\x20\x85\xa0"
-    r"\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
+# Java matches single characters several times faster than ranges.
+SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 PADDING = f"[{SPACES}]*+"
 
+_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _TRIMMED_PIECE = f"[^,{SPACES}](?:[^,]*[^,{SPACES}])?"
 _OUTSIDE_SLUG = "[^a-z0-9_]+"
 _DOTLESS_I = "\N{LATIN SMALL LETTER DOTLESS I}"
@@ -26,6 +25,11 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(f"[^{SPACES}]")
 
 
+def trim_spaces(text: Column) -> Column:
+    """Remove white space of any kind from both ends; ``trim`` removes only plain spaces."""
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
+
+
 def clean_text(text: Column) -> Column:
     """Collapse and trim white space; null or blank text becomes ``Unknown``."""
     collapsed = F.trim(F.regexp_replace(text, f"[{SPACES}]+", " "))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import NOISE, drop_noise
 from starsift.functions.sql_text import (
     array_of,
+    compiled_in_pieces,
     identifier,
     number_literal,
     number_or_null,
@@ -41,6 +42,8 @@ MIN_LEVEL_SHARE = 0.01
 # Holding out this fold holds out nothing.
 NO_FOLD = -1
 
+_MAX_FUSED_SLOTS = 40
+
 
 @dataclass(frozen=True)
 class Slot:
@@ -130,7 +133,10 @@ class Encoder:
             else:
                 rows = self._flag_pooled(rows, slot, f"_pooled_{position}")
                 values.append(f"double(_pooled_{position} IS NOT NULL)")
-        return rows.select(*keep, array_of(values, "DOUBLE").alias(FEATURES))
+        features = array_of(values, "DOUBLE")
+        if len(values) > _MAX_FUSED_SLOTS:
+            features = compiled_in_pieces(features)
+        return rows.select(*keep, features.alias(FEATURES))
 
     def _own_levels(self, pool: Slot) -> list[str]:
         siblings = (slot for slot in self.slots if slot.source_column == pool.source_column)
@@ -277,7 +283,8 @@ def scale_numbers(rows: DataFrame, encoder: Encoder, columns: Sequence[str]) ->
 
 
 def _replace_numbers(rows: DataFrame, columns: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql.get(name, number_literal(None))) for name in columns})
+    values = {name: F.expr(sql.get(name, number_literal(None))) for name in columns}
+    return rows.withColumns(values | {name: compiled_in_pieces(values[name]) for name in columns[:1]})
 
 
 def fill_texts(rows: DataFrame, modes: Mapping[str, str | None]) -> DataFrame:

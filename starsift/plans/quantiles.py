@@ -22,7 +22,11 @@ def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]
 
     Missing values are counted under a null ``value``.
     """
-    values = array_of(map(number_or_null, columns), "DOUBLE")
+    return element_counts(rows, array_of(map(number_or_null, columns), "DOUBLE"), groups)
+
+
+def element_counts(rows: DataFrame, values: Column, groups: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` for the positions of an array."""
     return (
         rows.select(*groups, F.posexplode(values).alias("column_no", "value"))
         .groupBy(*groups, "column_no", "value")
@@ -39,7 +43,7 @@ def rank_values(
     return running_totals(counts.withColumn("present", present), groups, ["value"], weights)
 
 
-def quantile(share: float) -> Column:
+def quantile(share: float | Fraction) -> Column:
     """Aggregate over ``rank_values``: the value interpolated at position ``share * (n - 1)``.
 
     The position is worked out in whole numbers, so that rounding never shifts it by a row.
@@ -53,7 +57,7 @@ def quantile(share: float) -> Column:
 
 
 def exact_quantiles(
-    counts: DataFrame, groups: Sequence[str], shares: Mapping[str, float]
+    counts: DataFrame, groups: Sequence[str], shares: Mapping[str, float | Fraction]
 ) -> DataFrame:
     """Per group of ``value_counts``: ``n_values`` and one named column per share."""
     return (

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative training replaces its checkpoints; let Spark reclaim the ones it has outgrown.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile larger methods, so wide stages are better off not being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
