@@ -183,17 +183,16 @@ def fit_fold_encoders(
 def _fit_numbers(
     rows: DataFrame, columns: Sequence[str], held_out: Sequence[int]
 ) -> dict[int, list[Slot]]:
-    slots: dict[int, list[Slot]] = {fold: [] for fold in held_out}
+    def slot(scaling: statistics.Scaling) -> Slot:
+        numbers = scaling.fill_number, scaling.center, scaling.spread
+        return Slot(NUMERIC_PREFIX + scaling.feature, scaling.feature, NUMERIC, *numbers)
+
     if not columns:
-        return slots
-    summary = statistics.numeric_statistics_by_fold(rows, columns, held_out)
-    found = fetch(summary, len(columns) * len(held_out), "column statistics").to_pylist()
-    for row in sorted(found, key=lambda row: columns.index(row["feature"])):
-        if row["fill_number"] is not None:
-            name = row["feature"]
-            scaling = row["fill_number"], row["center"], row["spread"]
-            slots[row[FOLD]].append(Slot(NUMERIC_PREFIX + name, name, NUMERIC, *scaling))
-    return slots
+        return {fold: [] for fold in held_out}
+    return {
+        fold: [slot(scaling) for scaling in scalings if scaling.fill_number is not None]
+        for fold, scalings in statistics.scalings_by_fold(rows, columns, held_out).items()
+    }
 
 
 def _fit_levels(
@@ -201,9 +200,10 @@ def _fit_levels(
 ) -> dict[int, Encoder]:
     if not columns:
         return {fold: Encoder([]) for fold in held_out}
-    by_fold = statistics.level_counts(rows, columns, [FOLD])
+    # Each fold's counts go to all the other folds, so the rows are scanned only once.
     counts = materialize(
-        statistics.outside_each_fold(by_fold, held_out)
+        statistics.level_counts(rows, columns, [FOLD])
+        .withColumn(FOLD, F.explode(F.array_remove(F.lit(list(held_out)), F.col(FOLD))))
         .groupBy(FOLD, "column_no", "level")
         .agg(F.sum("n").alias("n")),
         "levels",

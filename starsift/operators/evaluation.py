@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions.decisions import POSITIVE_FROM, cross_entropy
 from starsift.functions.numbers import is_present
 from starsift.plans.joins import lookup
-from starsift.plans.ordering import SLICE, accumulate, slice_in_order, up_to_here
+from starsift.plans.ordering import SLICE, running_totals, slice_in_order, up_to_here
 from starsift.plans.sizing import small_table
 from starsift.plans.workspace import checkpoint
 from starsift.schema import KEY, LABEL, LOGISTIC
@@ -156,7 +156,7 @@ def roc_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     marked = counts.join(seams, [*groups, SLICE]).select(
         *counts.columns, (is_first | ~step.eqNullSafe(next_step)).cast("int").alias("kept")
     )
-    kept = accumulate(checkpoint(marked), groups, descending, [*_CLASS_ROWS, "kept"])
+    kept = running_totals(checkpoint(marked), groups, descending, [*_CLASS_ROWS, "kept"])
 
     names = ("point", "threshold", "fp", "tp")
 

@@ -37,6 +37,13 @@ _MAX_STRATA = 100
 Sizes = Mapping[Hashable, int]
 
 
+class Assignment(NamedTuple):
+    """A table's ``rows`` with their split and fold, and for each label the sizes of its folds."""
+
+    rows: DataFrame
+    fold_sizes: Mapping[int, Sequence[int]]
+
+
 class _Place(NamedTuple):
     """Where a wanted row lies: its hash bucket, its rank within it, and the bucket's size."""
 
@@ -174,8 +181,8 @@ def _fold_sizes(sizes: Sizes, folds: int) -> dict[Hashable, list[int]]:
     return result
 
 
-def assign_splits(table: DataFrame, key: str, settings: SplitSettings, seed: int) -> DataFrame:
-    """Add ``split`` and ``fold``, both in exact sizes that keep the class shares.
+def assign_splits(table: DataFrame, key: str, settings: SplitSettings, seed: int) -> Assignment:
+    """Give each row a ``split`` and a ``fold``, both in exact sizes that keep the class shares.
 
     Test rows have no fold. The test rows are the same whatever the validation share and the
     number of folds, so separate jobs hold out the same rows.
@@ -191,12 +198,9 @@ def assign_splits(table: DataFrame, key: str, settings: SplitSettings, seed: int
         {label: [test[label], validation[label]] for label in rest},
         {label: [test[label], *folds[label][:-1]] for label in rest},
     )
-    return table.withColumns(
-        {
-            SPLIT: F.get(F.lit([TEST, VALIDATION, TRAIN]), split_part),
-            FOLD: F.get(F.lit(list(range(settings.folds))), fold_part - 1),
-        }
-    )
+    split = F.get(F.lit([TEST, VALIDATION, TRAIN]), split_part)
+    fold = F.get(F.lit(list(range(settings.folds))), fold_part - 1)
+    return Assignment(table.withColumns({SPLIT: split, FOLD: fold}), folds)
 
 
 def deal_folds_in_key_order(table: DataFrame, key: str, folds: int) -> DataFrame:

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.sql_text import array_of, identifier, text_at
-from starsift.plans.quantiles import quantile, rank_values, value_counts
+from starsift.functions.sql_text import array_of, identifier, number_or_null
+from starsift.plans.quantiles import Summary, summarize, summarize_subsets
 from starsift.plans.sizing import fetch
 from starsift.schema import FOLD
 
 
+class Scaling(NamedTuple):
+    """How to fill and standardize a numeric column; the numbers are ``None`` if it has no value.
+
+    ``fill_number`` is the exact median. ``center`` and ``spread`` are the mean and population
+    deviation after filling, with a spread of 1 for a constant.
+    """
+
+    feature: str
+    n_train: int
+    n_missing: int
+    fill_number: float | None = None
+    center: float | None = None
+    spread: float | None = None
+
+
 def level_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """Count the levels of text columns in one scan: (groups, ``column_no``, ``level``, ``n``)."""
     levels = array_of((f"string({identifier(name)})" for name in columns), "STRING")
@@ -36,60 +54,39 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     return dict.fromkeys(columns) | {columns[row["column_no"]]: row["mode"] for row in found}
 
 
-def outside_each_fold(counts: DataFrame, held_out: Sequence[int]) -> DataFrame:
-    """Turn counts per ``fold`` into the counts that remain when each listed fold is held out.
-
-    Only the counts are repeated, so all folds share one scan and one shuffle of the rows.
-    """
-    others = F.array_remove(F.lit(list(held_out)), F.col(FOLD))
-    return counts.withColumn(FOLD, F.explode(others))
-
-
-def summarize_values(
-    counts: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
-) -> DataFrame:
-    """Per group and ``feature`` of ``value_counts``: how to fill its gaps and scale it.
-
-    ``fill_number`` is the exact median. ``center`` and ``spread`` are the mean and population
-    deviation after filling, with a spread of 1 for a constant. All are null without any value.
-    """
-    ranked = rank_values(
-        counts.withColumn("mass", F.expr("value * n")), [*groups, "column_no"], ["mass"]
-    )
-    moments = ranked.groupBy(*groups, "column_no").agg(
-        F.expr("sum(n) AS n_train"),
-        F.expr("sum(n - present) AS n_missing"),
-        quantile(0.5).alias("fill_number"),
-        F.expr("min(value) = max(value) AS is_constant"),
-        F.expr("max(try_divide(total_mass, total_present)) AS mean"),
-        F.expr("sum(n * pow(value - try_divide(total_mass, total_present), 2)) AS squares"),
-    )
-    # The filled rows all lie at the median, so their effect on the moments needs no second scan.
-    filled_share = F.col("n_missing") / F.col("n_train")
-    offset = F.col("fill_number") - F.col("mean")
-    variance = F.col("squares") / F.col("n_train") + filled_share * (1 - filled_share) * offset**2
-    is_constant = F.col("is_constant") | (variance == 0)
-    return moments.select(
-        *groups,
-        text_at(columns, F.col("column_no")).alias("feature"),
-        "n_train",
-        "n_missing",
-        "fill_number",
-        F.when(is_constant, F.col("fill_number"))
-        .otherwise(F.col("mean") + filled_share * offset)
-        .alias("center"),
-        F.when(is_constant, 1.0).otherwise(F.sqrt(variance)).alias("spread"),
-    )
+def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Each numeric column's exact median, or ``None`` if it has no value."""
+    summaries = summarize(rows, list(map(number_or_null, columns)), [0.5])
+    return {name: summary.quantiles[0] for name, summary in zip(columns, summaries)}
 
 
-def numeric_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``summarize_values`` over all the rows."""
-    return summarize_values(value_counts(rows, columns), columns)
+def summaries_by_fold(
+    rows: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[float | Fraction],
+    held_out: Sequence[int],
+) -> dict[int, dict[str, Summary]]:
+    """For each listed ``fold``, each column's summary over the rows of the other folds only."""
+    outside = [f"{FOLD} != {int(fold)}" for fold in held_out]
+    summaries = summarize_subsets(rows, list(map(number_or_null, columns)), shares, [FOLD], outside)
+    return {fold: dict(zip(columns, own)) for fold, own in zip(held_out, summaries)}
 
 
-def numeric_statistics_by_fold(
+def scalings_by_fold(
     rows: DataFrame, columns: Sequence[str], held_out: Sequence[int]
-) -> DataFrame:
-    """``summarize_values`` for each listed ``fold``, over the rows of the other folds only."""
-    counts = outside_each_fold(value_counts(rows, columns, [FOLD]), held_out)
-    return summarize_values(counts, columns, [FOLD])
+) -> dict[int, list[Scaling]]:
+    """For each listed ``fold``, the columns' scalings from the rows of the other folds only."""
+    summaries = summaries_by_fold(rows, columns, [0.5], held_out)
+    return {fold: [_scaling(*item) for item in own.items()] for fold, own in summaries.items()}
+
+
+def _scaling(column: str, summary: Summary) -> Scaling:
+    counts = summary.n_rows, summary.n_rows - summary.n_values
+    if not summary.n_values:
+        return Scaling(column, *counts)
+    # The filled rows all lie at the median, so their effect on the moments needs no further scan.
+    (median,) = summary.quantiles
+    known, offset = summary.n_values / summary.n_rows, median - summary.mean
+    variance = known * (summary.variance + (1 - known) * offset**2)
+    center = summary.mean + (1 - known) * offset
+    return Scaling(column, *counts, median, center, math.sqrt(variance) or 1.0)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starsift.plans.workspace import checkpoint
+from starsift.plans.joins import measured
+from starsift.plans.workspace import materialize
 
 SLICE = "_slice"
 
@@ -32,10 +33,13 @@ def slice_in_order(rows: DataFrame, groups: Sequence[str], order: Order) -> Data
     return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def accumulate(
+def running_totals(
     sliced: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]
 ) -> DataFrame:
-    """``running_totals`` for rows that are already sliced and checkpointed."""
+    """Add ``running_<weight>``, which includes the row, and the group's ``total_<weight>``.
+
+    The rows must have been through ``slice_in_order`` and a checkpoint.
+    """
     group = Window.partitionBy(*groups)
     earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # One opening row per slice holds what the slices before it add up to.
@@ -64,17 +68,24 @@ def accumulate(
     )
 
 
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]
-) -> DataFrame:
-    """Add ``running_<weight>``, which includes the row, and the group's ``total_<weight>``."""
-    return accumulate(checkpoint(slice_in_order(rows, groups, order)), groups, order, weights)
-
-
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add a column that counts each group's rows from 1 without gaps."""
-    counted = running_totals(rows.withColumn("_row", F.lit(1)), groups, order, ["_row"])
-    return counted.select(*rows.columns, F.col("running__row").alias(name))
+    """Add a column that counts each group's rows from 1 without gaps, shuffling them only once.
+
+    Rows get consecutive ids within each sorted slice, and a small table shifts these into place.
+    """
+    stored = materialize(
+        slice_in_order(rows, groups, order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumns({"_id": F.monotonically_increasing_id(), "_part": F.struct(*groups, SLICE)}),
+        "numbered",
+    )
+    rows_so_far = F.sum(F.count("*")).over(
+        up_to_here(Window.partitionBy(*[F.col("_part")[group] for group in groups]).orderBy("_part"))
+    )
+    shifts = stored.groupBy("_part").agg((rows_so_far - F.max("_id")).alias("_shift"))
+    return stored.join(measured(shifts, "shifts"), "_part").select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)
+    )
 
 
 def top_ranked(rows: DataFrame, order: Order, count: int) -> DataFrame:

@@ -1,70 +1,205 @@
-"""Exact quantiles at any size.
+"""Exact quantiles and moments of many columns, without sorting or shuffling their values.
 
-Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here values are
-counted first, which collapses flags and hot values before the shuffle, and the wanted ranks are
-then found by a distributed running total.
+Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here one scan counts
+the values in a few coarse buckets. That settles the moments, and the quantiles of flags. For other
+quantiles it tells which bucket holds the wanted rank, and further scans split just that bucket,
+reading only its column, until one value is left: once for thousands of rows and about three times
+for a trillion. Only histograms of bounded size are shuffled and collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.sql_text import array_of, number_or_null
-from starsift.plans.ordering import running_totals
+from starsift.functions.sql_text import array_of
+from starsift.plans.sizing import fetch, local_table
 
+# How many buckets one refining scan divides among the ranges that it looks into.
+BUCKETS_PER_SCAN = 100_000
 
-def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """Count the values of numeric columns in one scan: (groups, ``column_no``, ``value``, ``n``).
+_MAX_COARSE_CELLS = 5_000_000
 
-    Missing values are counted under a null ``value``.
+# Rounds a value to four significant bits by plain arithmetic, which keeps the order of values.
+# Very small and very large magnitudes are lumped together, so there are under 2,000 results.
+_ON_GRID = "((value + 1024D) - 1024D)"
+_SCALED = f"({_ON_GRID} * {2**49 + 1}D)"
+_COARSE_BUCKET = f"IF(abs(value) > 1e18, sign(value) * 2e18, {_SCALED} - ({_SCALED} - {_ON_GRID}))"
+
+_EXTENT = ("count(*) AS n", "min(value) AS low", "max(value) AS high")
+_MOMENTS = ("avg(value) AS mean", "var_pop(value) AS variance")
+
+
+@dataclass(frozen=True)
+class Summary:
+    """One column over some rows. Without any value, all but the counts are ``None``.
+
+    ``variance`` is that of the population, and ``quantiles`` are interpolated linearly at
+    position ``share * (n_values - 1)``.
     """
-    return element_counts(rows, array_of(map(number_or_null, columns), "DOUBLE"), groups)
 
+    n_rows: int
+    n_values: int
+    quantiles: Sequence[float | None]
+    low: float | None = None
+    high: float | None = None
+    mean: float | None = None
+    variance: float | None = None
 
-def element_counts(rows: DataFrame, values: Column, groups: Sequence[str] = ()) -> DataFrame:
-    """``value_counts`` for the positions of an array."""
-    return (
-        rows.select(*groups, F.posexplode(values).alias("column_no", "value"))
-        .groupBy(*groups, "column_no", "value")
-        .agg(F.count("*").alias("n"))
-    )
 
+class _Range(NamedTuple):
+    """The ``size`` values of one column and subset that lie from ``first`` to ``last``."""
 
-def rank_values(
-    counts: DataFrame, groups: Sequence[str], also_total: Sequence[str] = ()
-) -> DataFrame:
-    """Place each counted value among its group's values, ready for ``quantile``."""
-    present = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
-    weights = ["present", *also_total]
-    return running_totals(counts.withColumn("present", present), groups, ["value"], weights)
+    subset_no: int
+    value_no: int
+    first: float
+    last: float
+    size: int
 
 
-def quantile(share: float | Fraction) -> Column:
-    """Aggregate over ``rank_values``: the value interpolated at position ``share * (n - 1)``.
+def summarize(
+    rows: DataFrame, values: Sequence[str], shares: Sequence[float] = ()
+) -> list[Summary]:
+    """A summary of each SQL expression in ``values``, which give doubles or null but never NaN."""
+    return summarize_subsets(rows, values, shares, by=[], subsets=["true"])[0]
 
-    The position is worked out in whole numbers, so that rounding never shifts it by a row.
+
+def summarize_subsets(
+    rows: DataFrame,
+    values: Sequence[str],
+    shares: Sequence[float | Fraction],
+    by: Sequence[str],
+    subsets: Sequence[str],
+    buckets_per_scan: int = BUCKETS_PER_SCAN,
+) -> list[list[Summary]]:
+    """``summarize`` for several subsets of the rows, which may overlap, in shared scans.
+
+    Subsets are SQL conditions on the ``by`` columns, which have few values, like a label or fold.
     """
-    exact = Fraction(str(share))
-    scaled = f"((total_present - 1) * {exact.numerator})"
-    lower = f"min(IF(running_present > {scaled} DIV {exact.denominator}, value, NULL))"
-    upper = f"min(IF(running_present > {scaled} DIV {exact.denominator} + 1, value, NULL))"
-    step = f"({upper} - {lower}) * max({scaled} % {exact.denominator}) / {exact.denominator}"
-    return F.expr(f"{lower} + coalesce({step}, 0)")
-
-
-def exact_quantiles(
-    counts: DataFrame, groups: Sequence[str], shares: Mapping[str, float | Fraction]
-) -> DataFrame:
-    """Per group of ``value_counts``: ``n_values`` and one named column per share."""
-    return (
-        rank_values(counts, groups)
-        .groupBy(*groups)
-        .agg(
-            F.sum("present").alias("n_values"),
-            *[quantile(share).alias(name) for name, share in shares.items()],
+    cells = dict(_coarse_cells(rows, values, by, subsets))
+    exact_shares = [Fraction(str(share)) for share in shares]
+    positions, places = {}, {}
+    for series, own in cells.items():
+        histogram = _Histogram(own)
+        if histogram.size:
+            positions[series] = [share * (histogram.size - 1) for share in exact_shares]
+            ranks = {rank for position in positions[series] for rank in _neighbours(position)}
+            places |= {(series, rank): histogram.locate(series, rank) for rank in ranks}
+
+    while ranges := sorted({span for span, _ in places.values() if span.first < span.last}):
+        finer = _split(rows, values, subsets, ranges, max(buckets_per_scan // len(ranges), 2))
+        for (series, rank), (span, rank_inside) in places.items():
+            if span in finer:
+                places[series, rank] = finer[span].locate(series, rank_inside)
+
+    def quantile(series: tuple[int, int], position: Fraction) -> float:
+        lower, upper = (places[series, rank][0].first for rank in _neighbours(position))
+        return lower + float(Fraction(upper - lower) * (position % 1)) if lower < upper else lower
+
+    def summary(*series: int) -> Summary:
+        n_rows = int(cells[series]["n"].sum()) if series in cells else 0
+        if series not in positions:
+            return Summary(n_rows, 0, [None] * len(shares))
+        n_values, *moments = _merge_moments(cells[series])
+        return Summary(n_rows, n_values, [quantile(series, p) for p in positions[series]], *moments)
+
+    return [[summary(s, v) for v in range(len(values))] for s in range(len(subsets))]
+
+
+def _neighbours(position: Fraction) -> tuple[int, int]:
+    return math.floor(position), math.ceil(position)
+
+
+class _Histogram:
+    """Counted cells merged into buckets of ascending values. Cells of gaps are left out."""
+
+    def __init__(self, cells: np.ndarray) -> None:
+        cells = cells[~np.isnan(cells["low"])]
+        _, starts = np.unique(cells["bucket"], return_index=True)
+        self._sizes = np.add.reduceat(cells["n"], starts)
+        self._lows = np.minimum.reduceat(cells["low"], starts)
+        self._highs = np.maximum.reduceat(cells["high"], starts)
+        self._first_ranks = self._sizes.cumsum() - self._sizes
+        self.size = int(self._sizes.sum())
+
+    def locate(self, series: tuple[int, int], rank: int) -> tuple[_Range, int]:
+        """The bucket that holds a zero-based rank, and the rank within that bucket."""
+        at = self._first_ranks.searchsorted(rank, "right") - 1
+        span = _Range(*series, self._lows.item(at), self._highs.item(at), self._sizes.item(at))
+        return span, rank - self._first_ranks.item(at)
+
+
+def _merge_moments(cells: np.ndarray) -> tuple[int, float, float, float, float]:
+    cells = cells[~np.isnan(cells["low"])]
+    n, low, high = cells["n"], float(cells["low"].min()), float(cells["high"].max())
+    if low == high:
+        return int(n.sum()), low, high, low, 0.0
+    mean = np.average(cells["mean"], weights=n)
+    variance = np.average(cells["variance"] + (cells["mean"] - mean) ** 2, weights=n)
+    return int(n.sum()), low, high, float(mean), float(variance)
+
+
+def _fetch_cells(
+    counted: DataFrame, keys: Sequence[str], max_cells: int
+) -> Iterator[tuple[tuple, np.ndarray]]:
+    """The counted cells of each key, in the order of their values."""
+    frame = fetch(counted, max_cells, "histogram cells").to_pandas().sort_values(["low", "n"])
+    cells = np.asarray(frame.to_records(index=False))
+    for members in frame.groupby(list(keys)).indices.values():
+        yield cells[list(keys)][members[0]].item(), cells[members]
+
+
+def _coarse_cells(
+    rows: DataFrame, values: Sequence[str], by: Sequence[str], subsets: Sequence[str]
+) -> Iterator[tuple[tuple, np.ndarray]]:
+    counted = (
+        rows.select(*by, F.posexplode(array_of(values, "DOUBLE")).alias("value_no", "value"))
+        .groupBy(*by, "value_no", F.expr(_COARSE_BUCKET).alias("bucket"))
+        .agg(*map(F.expr, (*_EXTENT, *_MOMENTS)))
+        .select("*", F.posexplode(array_of(subsets, "BOOLEAN")).alias("subset_no", "is_member"))
+        .where("is_member")
+    )
+    return _fetch_cells(counted, ["subset_no", "value_no"], _MAX_COARSE_CELLS)
+
+
+def _split(
+    rows: DataFrame,
+    values: Sequence[str],
+    subsets: Sequence[str],
+    ranges: Sequence[_Range],
+    n_buckets: int,
+) -> dict[_Range, _Histogram]:
+    """Count each range's values in equal buckets, or one by one if they are few enough."""
+    needed = sorted({span.value_no for span in ranges})
+    # At most two ranges per wanted quantile.
+    targets = local_table(
+        rows.sparkSession,
+        (
+            span._asdict() | {"range_no": no, "at": needed.index(span.value_no), "parts": n_buckets}
+            for no, span in enumerate(ranges)
+        ),
+        "range_no int, at int, subset_no int, first double, last double, size bigint, parts int",
+    )
+    # The ends get buckets of their own, so every scan makes a range smaller.
+    bucket = """CASE WHEN size <= parts THEN value WHEN value = first THEN -1
+        WHEN value = last THEN parts + 1
+        ELSE nanvl(rint((value - first) / (last - first) * parts), 0) END"""
+    counted = (
+        rows.select(
+            array_of(subsets, "BOOLEAN").alias("memberships"),
+            F.posexplode(array_of((values[no] for no in needed), "DOUBLE")).alias("at", "value"),
         )
+        .join(F.broadcast(targets), "at")
+        .where("value >= first AND value <= last AND memberships[subset_no]")
+        .groupBy("range_no", F.expr(bucket).alias("bucket"))
+        .agg(*map(F.expr, _EXTENT))
     )
+    cells = _fetch_cells(counted, ["range_no"], len(ranges) * (n_buckets + 3))
+    return {ranges[no]: _Histogram(own) for (no,), own in cells}

@@ -23,15 +23,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are too few for their file splits to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(rows) < cores * _BYTES_PER_BUSY_CORE
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input over all cores before costly per-row work.
 
     A large input already has enough splits and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _BYTES_PER_BUSY_CORE:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if is_small(rows) else rows
 
 
 def fetch(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

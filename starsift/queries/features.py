@@ -12,7 +12,7 @@ from starsift.operators import encoding, sampling, statistics
 from starsift.operators.roles import column_roles
 from starsift.operators.scoring import ModelSet
 from starsift.operators.weights import count_classes, row_weight
-from starsift.plans.sizing import spread
+from starsift.plans.sizing import local_table, spread
 from starsift.plans.workspace import new_folder
 from starsift.queries.inputs import modeling_table
 from starsift.schema import FOLD, KEY, LABEL, LOCATION_FIELDS, SPLIT
@@ -40,7 +40,7 @@ def stratified_split(
 ) -> DataFrame:
     """Each business's place in train, validation or test, as every training job assigns it."""
     table = modeling_table(spark, data_dir).select(KEY, LABEL)
-    return sampling.assign_splits(table, KEY, settings.split, settings.seed).drop(FOLD)
+    return sampling.assign_splits(table, KEY, settings.split, settings.seed).rows.drop(FOLD)
 
 
 def stratified_folds(
@@ -49,7 +49,7 @@ def stratified_folds(
     """The whole table dealt at random into class-balanced folds."""
     table = modeling_table(spark, data_dir).select(KEY, LABEL)
     no_test_rows = replace(settings.split, test_share=0.0)
-    return sampling.assign_splits(table, KEY, no_test_rows, settings.seed).drop(SPLIT)
+    return sampling.assign_splits(table, KEY, no_test_rows, settings.seed).rows.drop(SPLIT)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +109,10 @@ def fold_encoder_stats(
     table = modeling_table(spark, data_dir)
     numeric = column_roles(table).numeric
     dealt = sampling.deal_folds_in_key_order(table.select(KEY, LABEL, *numeric), KEY, folds)
-    return statistics.numeric_statistics_by_fold(dealt, numeric, range(folds))
+    scalings = statistics.scalings_by_fold(dealt, numeric, range(folds))
+    return local_table(
+        spark,
+        ({FOLD: fold, **scaling._asdict()} for fold in scalings for scaling in scalings[fold]),
+        "fold int, feature string, n_train bigint, n_missing bigint, fill_number double, "
+        "center double, spread double",
+    )

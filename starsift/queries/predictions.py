@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.numbers import at_rank_precision
 from starsift.jobs.predict import answer_requests, score_snapshot
 from starsift.operators import scoring
 from starsift.operators.domains import CityDirectory
+from starsift.operators.evaluation import RATES, full_metrics, rank_models
 from starsift.operators.scenarios import ScenarioRules
 from starsift.plans.sizing import spread
 from starsift.queries.inputs import modeling_table, rules_and_models
-from starsift.schema import BOOSTED, KEY, SCENARIO_SCHEMA, TREE
+from starsift.schema import BOOSTED, KEY, LABEL, SCENARIO_SCHEMA, TREE
 from starsift.sources.model_store import load_models
 from starsift.sources.tables import named_table
 
@@ -25,6 +28,14 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_with_all(table, load_models(spark, data_dir), [KEY])
 
 
+def stored_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored models ranked by F1 on the modeling table, to see whether they still hold up."""
+    table = spread(modeling_table(spark, data_dir))
+    scores = scoring.score_with_all(table, load_models(spark, data_dir), [LABEL])
+    metrics = full_metrics(scores, ["model"], rank_by=at_rank_precision(F.col("p")))
+    return rank_models(metrics).select("model", "rank", *RATES, "auc_roc", "f1_gain")
+
+
 def score_raw_businesses(spark: SparkSession, data_dir: str, code: str = BOOSTED) -> DataFrame:
     """Take the raw snapshot all the way to a decision by one stored model."""
     snapshot = named_table(spark, data_dir, "businesses")

@@ -2,6 +2,7 @@
 
 from starsift.queries import records_sql
 from starsift.queries.profiles_sql import REVIEW_RANGE
+from starsift.queries.quality_sql import leaderboard
 from starsift.queries.shared_sql import (
     DECISIONS,
     MEDIANS,
@@ -119,6 +120,14 @@ JOIN resolved USING (scenario_id) LEFT JOIN scores USING (id, model)
 
 TABLE_SCORES = f"WITH RECURSIVE {_TABLE_SCORING} SELECT id AS business_id, model, p FROM scores"
 
+STORED_LEADERBOARD = f"""
+WITH RECURSIVE {_TABLE_SCORING}, labelled AS (
+    SELECT model, round(p, 9) AS p, high_rating
+    FROM scores JOIN business_features ON id = business_id
+)
+{leaderboard("labelled")}
+"""
+
 SNAPSHOT_SCORES = f"""
 WITH RECURSIVE derived AS MATERIALIZED (
     SELECT * EXCLUDE (row_key, common_spelling, high_rating) REPLACE (common_spelling AS city)

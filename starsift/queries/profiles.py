@@ -13,7 +13,7 @@ from starsift.operators import distributions, profiling, selection
 from starsift.operators.correlation import pairwise_correlations
 from starsift.operators.domains import sorted_levels
 from starsift.operators.roles import column_roles
-from starsift.plans.sizing import spread
+from starsift.plans.sizing import local_table, spread
 from starsift.queries.inputs import modeling_table
 from starsift.schema import KEY, LABEL
 
@@ -43,7 +43,9 @@ def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_count_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier-proof range of review counts that what-if requests are held to."""
-    return distributions.robust_range(modeling_table(spark, data_dir), _REVIEWS)
+    found = distributions.robust_range(modeling_table(spark, data_dir), _REVIEWS)
+    schema = "n_values bigint, p01 double, p99 double, low bigint, high bigint"
+    return local_table(spark, [found._asdict()], schema)
 
 
 def top_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def feature_defaults(
 ) -> DataFrame:
     """Save and show the typical business: each feature's median or mode."""
     table = modeling_table(spark, data_dir)
-    defaults = profiling.default_profile(table, column_roles(table))
+    defaults = profiling.default_profile(table, column_roles(table)).as_table(spark)
     return Artifacts.at(spark, output_dir, "defaults").write("feature_defaults", defaults)
 
 

@@ -7,7 +7,7 @@ SCORED = f"(SELECT * FROM {_LABELLED} WHERE NOT isnan(p))"
 _RATES = 'accuracy, "precision", recall, f1'
 
 
-def _metrics(groups: str) -> str:
+def _metrics(groups: str, scored: str = SCORED) -> str:
     """All measures per group, with the area under the curve from the positives' rank sum."""
     return f"""(
         SELECT {groups}, count(*) AS n_rows, {CONFUSION},
@@ -16,12 +16,21 @@ def _metrics(groups: str) -> str:
                    / nullif(n_positive * n_negative, 0) AS auc_roc
         FROM (
             SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mid_rank
-            FROM {SCORED} WINDOW by_score AS (PARTITION BY {groups} ORDER BY p)
+            FROM {scored} WINDOW by_score AS (PARTITION BY {groups} ORDER BY p)
         )
         GROUP BY {groups}
     )"""
 
 
+def leaderboard(scored: str) -> str:
+    """The models of some scored, labelled rows, ranked by F1."""
+    return f"""
+    SELECT model, row_number() OVER (ORDER BY f1 DESC, model)::INT AS rank, {_RATES}, auc_roc,
+           f1 - max(f1) FILTER (model = 'logreg') OVER () AS f1_gain
+    FROM {_metrics("model", scored)}
+    """
+
+
 DECISION_BANDS = f"""
 SELECT *, {DECISIONS} FROM (SELECT score_id, model, {present("p")} AS p FROM model_scores)
 """
@@ -64,11 +73,7 @@ SELECT model, count(*) AS n_rows,
 FROM {_LABELLED} WHERE NOT isnan(logit) GROUP BY model
 """
 
-LEADERBOARD = f"""
-SELECT model, row_number() OVER (ORDER BY f1 DESC, model)::INT AS rank, {_RATES}, auc_roc,
-       f1 - max(f1) FILTER (model = 'logreg') OVER () AS f1_gain
-FROM {_metrics("model")}
-"""
+LEADERBOARD = leaderboard(SCORED)
 
 BEST_ENSEMBLE = f"""
 SELECT model, n_rows, f1 FROM ({THRESHOLD_METRICS})

@@ -18,6 +18,7 @@ from starsift.operators import cleaning, tags
 from starsift.plans.sizing import spread
 from starsift.plans.workspace import new_folder
 from starsift.schema import KEY, LABEL, NESTED_FIELDS, NUMBER_FIELDS, RATING, RECORD_KEY
+from starsift.sources.json_lines import audit_lines
 from starsift.sources.tables import named_table, table_path
 from starsift.sources.versioned import VersionedTable
 
@@ -44,6 +45,14 @@ def ingest_business_lines(
     ).drop(*NESTED_FIELDS)
 
 
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: its unreadable lines, and its records without an id or a rating.
+
+    A record without a rating is labelled 0, so a faulty export would otherwise go unnoticed.
+    """
+    return audit_lines(named_table(spark, data_dir, "business_lines"), by="file_name")
+
+
 def prepare_modeling_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

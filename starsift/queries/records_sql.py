@@ -162,6 +162,19 @@ SELECT business_id, city, state, {_NUMBERS}, {number("stars")} AS stars, categor
 FROM records
 """
 
+FILE_AUDIT = f"""
+SELECT file_name, count(*) AS n_lines, count(record) AS n_accepted,
+       count(*) FILTER (record IS NULL AND NOT is_blank) AS n_rejected,
+       count(*) FILTER (is_blank) AS n_skipped,
+       n_accepted - count(record ->> 'business_id') AS n_without_id,
+       n_accepted - count({number("record ->> 'stars'")}) AS n_without_rating
+FROM (
+    SELECT file_name, {_object("line")} AS record, coalesce({trimmed("line")}, '') = '' AS is_blank
+    FROM business_lines
+)
+GROUP BY file_name
+"""
+
 MODELING_TABLE = f"""{WITH_RECORDS}
 SELECT * EXCLUDE (row_key, common_spelling, set_columns, high_rating)
          REPLACE (common_spelling AS city), high_rating

@@ -23,7 +23,7 @@ from starsift.sources.json_lines import (
 )
 from starsift.sources.tables import read_table, write_table
 from starsift.sources.versioned import VersionedTable
-from starsift.streaming.runtime import CATCH_UP, Trigger, launch, totals_after
+from starsift.streaming.runtime import CATCH_UP, Trigger, first_arrivals, launch, totals_after
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class FlattenStream:
 
     def start(self, lines: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Rows and rejected lines are two partitions of one file sink, so they commit together."""
-        flat = self._flatten(lines.select("line_id", "line").dropDuplicates(["line_id"]))
+        flat = self._flatten(first_arrivals(lines.select("line_id", "line"), "line_id"))
         writer = flat.writeStream.format("parquet").partitionBy(STATUS).option("path", self._path)
         return launch(self.spark, writer, self.folder, trigger)
 

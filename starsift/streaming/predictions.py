@@ -18,7 +18,7 @@ from starsift.schema import KEY
 from starsift.sources.files import exists
 from starsift.sources.tables import read_table, write_table
 from starsift.sources.versioned import VersionedTable
-from starsift.streaming.runtime import CATCH_UP, Trigger, launch, totals_after
+from starsift.streaming.runtime import CATCH_UP, Trigger, first_arrivals, launch, totals_after
 
 _ANSWER_SCHEMA = (
     "scenario_id bigint, model string, state string, city string, p double, predicted_class int, "
@@ -73,8 +73,8 @@ class DailyMetricStream:
 
     def start(self, log: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start or resume the job."""
-        usable = log.where(is_present(F.col("p")) & F.col(KEY).isNotNull())
-        writer = usable.dropDuplicates(["score_id"]).writeStream.foreachBatch(self.apply_batch)
+        usable = log.where(is_present(F.col("p")) & F.col(KEY).isNotNull()).drop("logit")
+        writer = first_arrivals(usable, "score_id").writeStream.foreachBatch(self.apply_batch)
         return launch(self.spark, writer, self.folder, trigger)
 
     def metrics(self) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +37,20 @@ def read_stream(
     return reader.parquet(path)
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Let each value of an integer key through once, however often and however late it returns.
+
+    Spark's streaming de-duplication does not combine before its shuffle, so every copy of a much
+    repeated row would go to one task. Copies within an Arrow batch are therefore dropped first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def launch(
     spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
 ) -> StreamingQuery:

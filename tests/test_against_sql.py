@@ -22,6 +22,7 @@ STATEMENTS = {
     records.ingest_business_lines: records_sql.INGESTED_RECORDS,
     records.prepare_modeling_table: records_sql.MODELING_TABLE,
     records.upsert_businesses: records_sql.CURRENT_BUSINESSES,
+    records.export_file_audit: records_sql.FILE_AUDIT,
     records.clean_location_text: records_sql.CLEAN_LOCATIONS,
     records.canonical_city_spelling: records_sql.CITY_SPELLINGS,
     records.coerce_numeric_fields: records_sql.NUMERIC_FIELDS,
@@ -70,6 +71,7 @@ STATEMENTS = {
     predictions.resolve_scenarios: predictions_sql.RESOLVED_REQUESTS,
     predictions.score_what_if: predictions_sql.WHAT_IF_ANSWERS,
     predictions.score_batch: predictions_sql.TABLE_SCORES,
+    predictions.stored_model_leaderboard: predictions_sql.STORED_LEADERBOARD,
     predictions.score_raw_businesses: predictions_sql.SNAPSHOT_SCORES,
     predictions.what_if_days_open: predictions_sql.DAYS_OPEN_SHIFTS,
     predictions.tree_node_profile: predictions_sql.TREE_PROFILE,

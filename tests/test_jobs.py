@@ -130,7 +130,7 @@ def test_all_stages_leave_their_artifacts(awkward_data, finished_run):
 def test_reported_metrics_are_those_of_the_saved_models(spark, finished_run):
     out, _ = finished_run
     assigned = assign_splits(out.read("modeling_table"), "record_id", DEFAULTS.split, seed=7)
-    held_out = assigned.where("split = 'test'")
+    held_out = assigned.rows.where("split = 'test'")
     scores = score_with_all(held_out, load_models(spark, out.models), ["high_rating"]).toPandas()
     metrics = out.read("model_metrics", METRICS_SCHEMA).collect()
     assert [row["rank"] for row in metrics] == [1, 2, 3, 4, 5]

@@ -65,7 +65,7 @@ def test_the_unknown_segment_includes_null_states(spark):
 def test_box_and_range_ignore_an_outlier(spark):
     rows = one_class(spark, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 100.0, None, math.nan])
     assert tuples(distributions.box_statistics(rows, "x")) == [(1, 8, 1, 2.75, 4.5, 6.25, 7)]
-    assert distributions.robust_range(rows, "x").first() == pytest.approx((8, 1.07, 93.49, 1, 93))
+    assert distributions.robust_range(rows, "x") == pytest.approx((8, 1.07, 93.49, 1, 93))
 
 
 def test_distributions_of_a_constant(spark):
@@ -80,7 +80,7 @@ def test_distributions_of_nothing(spark, values):
     rows = one_class(spark, values)
     assert distributions.log_histogram(rows, "x").isEmpty()
     assert distributions.box_statistics(rows, "x").isEmpty()
-    assert tuples(distributions.robust_range(rows, "x")) == [(0, None, None, None, None)]
+    assert distributions.robust_range(rows, "x") == (0, None, None, None, None)
     assert tuples(pairwise_correlations(rows, ["x"])) == [("x", "x", 0, None)]
 
 

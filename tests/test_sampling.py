@@ -53,7 +53,7 @@ def test_folds_are_balanced(spark, awkward_data):
 
 def test_assignment_ignores_layout_but_not_the_seed(table):
     def assign(rows, seed=1, settings=DEFAULTS.split):
-        return sampling.assign_splits(rows, "key", settings, seed)
+        return sampling.assign_splits(rows, "key", settings, seed).rows
 
     first = assign(table)
     assert_same_rows(assign(table.repartition(7).sortWithinPartitions(F.desc("key"))), first)
@@ -66,8 +66,8 @@ def test_assignment_ignores_layout_but_not_the_seed(table):
 @pytest.mark.parametrize("n_rows", [0, 1, 2])
 def test_tiny_tables_split(table, n_rows):
     rows = table.where(F.col("key").cast("int") < n_rows)
-    splits = [row.split for row in sampling.assign_splits(rows, "key", DEFAULTS.split, 1).collect()]
-    assert sorted(splits) == ["test", "validation"][:n_rows]
+    assigned, _ = sampling.assign_splits(rows, "key", DEFAULTS.split, 1)
+    assert sorted(row.split for row in assigned.collect()) == ["test", "validation"][:n_rows]
 
 
 def test_a_label_outside_zero_and_one_is_refused(table):
