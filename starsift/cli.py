@@ -66,7 +66,8 @@ def _upsert(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     if args.snapshot:
         upsert.load_snapshot(read_table(spark, args.snapshot, "snapshot"), table)
     lines = read_table(spark, args.lines, "delivery of export lines")
-    return upsert.merge_delivery(lines, table, f"{args.output}/quarantine").groupBy("origin").count()
+    merged = upsert.merge_delivery(lines, table, f"{args.output}/quarantine")
+    return merged.groupBy("origin").count()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     command("explain", _explain, table=table, models=models).add_argument(
         "--background", help="Parquet rows to explain against; drawn from the table if absent"
     )
-    command("score", _score, snapshot="Parquet table of raw businesses", models=models).add_argument(
+    command("score", _score, snapshot="Parquet table of businesses", models=models).add_argument(
         "--model", choices=MODEL_CODES, default=BOOSTED
     )
     command("what-if", _what_if, requests="Parquet table of requests", table=table, models=models)

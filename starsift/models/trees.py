@@ -41,7 +41,7 @@ class TreeModel:
 
     @property
     def left_children(self) -> np.ndarray:
-        """The index of each node's left child, which its right child follows; a leaf has its own."""
+        """The index of each node's left child, which the right one follows; a leaf has its own."""
         node_no = self.nodes["node_no"].astype(np.int64)
         address = (self.nodes["tree_no"].astype(np.int64) << 32) + node_no
         is_leaf = self.nodes["slot"] == LEAF

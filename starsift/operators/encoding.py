@@ -284,7 +284,8 @@ def scale_numbers(rows: DataFrame, encoder: Encoder, columns: Sequence[str]) ->
 
 def _replace_numbers(rows: DataFrame, columns: Sequence[str], sql: Mapping[str, str]) -> DataFrame:
     values = {name: F.expr(sql.get(name, number_literal(None))) for name in columns}
-    return rows.withColumns(values | {name: compiled_in_pieces(values[name]) for name in columns[:1]})
+    values[columns[0]] = compiled_in_pieces(values[columns[0]])
+    return rows.withColumns(values)
 
 
 def fill_texts(rows: DataFrame, modes: Mapping[str, str | None]) -> DataFrame:

@@ -26,7 +26,9 @@ def with_labels(scores: DataFrame, table: DataFrame, also: Sequence[str] = ()) -
     return lookup(scores, table.select(KEY, LABEL, *also), [KEY], "inner")
 
 
-def labelled_predictions(scores: DataFrame, table: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def labelled_predictions(
+    scores: DataFrame, table: DataFrame, also: Sequence[str] = ()
+) -> DataFrame:
     """``with_labels`` for the scores that have a probability."""
     return with_labels(scores.where(is_present(F.col("p"))), table, also)
 

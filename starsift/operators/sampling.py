@@ -158,7 +158,7 @@ def _narrow(place: _Place, finer: Mapping[int, int]) -> _Place:
 
 
 def proportional_quotas(sizes: Sizes, share: float) -> dict[Hashable, int]:
-    """Divide ``ceil(share * rows)`` among the classes, leftovers going to the largest remainders."""
+    """Divide ``ceil(share * rows)`` among the classes by largest remainder."""
     if not 0 <= share <= 1:
         raise ValueError(f"A share must lie between 0 and 1, not {share}")
     rows = sum(sizes.values())
@@ -222,7 +222,7 @@ def exact_sample(table: DataFrame, key: str, size: int, seed: int, purpose: str)
 
 
 def numbered_samples(table: DataFrame, key: str, sizes: Mapping[str, int], seed: int) -> DataFrame:
-    """Several independent ``exact_sample`` draws from shared scans, with ``draw`` and ``position``."""
+    """Independent ``exact_sample`` draws from shared scans, with ``draw`` and ``position``."""
     offered = table.withColumn("draw", F.explode(F.lit(list(sizes))))
     draw = random_draw(key, seed, F.col("draw"))
     drawn = _leading_rows(offered, F.col("draw"), draw, key, sizes).withColumn("_draw", draw)

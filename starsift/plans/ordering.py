@@ -79,9 +79,8 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str)
         .withColumns({"_id": F.monotonically_increasing_id(), "_part": F.struct(*groups, SLICE)}),
         "numbered",
     )
-    rows_so_far = F.sum(F.count("*")).over(
-        up_to_here(Window.partitionBy(*[F.col("_part")[group] for group in groups]).orderBy("_part"))
-    )
+    group = Window.partitionBy(*[F.col("_part")[group] for group in groups])
+    rows_so_far = F.sum(F.count("*")).over(up_to_here(group.orderBy("_part")))
     shifts = stored.groupBy("_part").agg((rows_so_far - F.max("_id")).alias("_shift"))
     return stored.join(measured(shifts, "shifts"), "_part").select(
         *rows.columns, (F.col("_id") + F.col("_shift")).alias(name)

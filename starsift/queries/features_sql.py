@@ -14,7 +14,8 @@ from starsift.queries.shared_sql import (
 _EACH = "COLUMNS(* EXCLUDE (business_id))"
 
 _LEVEL_SLOTS = f"""(
-    SELECT column_name, level, 'cat__' || column_name || '_' || coalesce(own, 'infrequent') AS feature,
+    SELECT column_name, level,
+           'cat__' || column_name || '_' || coalesce(own, 'infrequent') AS feature,
            (dense_rank() OVER (PARTITION BY column_name ORDER BY own NULLS LAST) - 1)::INT AS slot,
            dense_rank() OVER (ORDER BY column_name, own NULLS LAST) - 1 AS overall_slot
     FROM (
@@ -91,7 +92,8 @@ WITH training AS (
         SELECT *, unnest(range(5))::INT AS fold
         FROM (
             SELECT business_id,
-                   (row_number() OVER (PARTITION BY high_rating ORDER BY business_id) - 1) % 5 AS own
+                   (row_number() OVER (PARTITION BY high_rating ORDER BY business_id) - 1) % 5
+                       AS own
             FROM business_features
         )
     )

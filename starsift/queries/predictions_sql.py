@@ -20,7 +20,8 @@ def _scoring(key: str, numbers: str, texts: str, models: str = "true") -> str:
     """Common table expressions that end in ``scores`` (``id``, ``model``, ``p``)."""
     return f"""
     encoded AS MATERIALIZED (
-        SELECT {key} AS id, slot, slots.feature, (coalesce(x, fill_number) - center) / spread AS value
+        SELECT {key} AS id, slot, slots.feature,
+               (coalesce(x, fill_number) - center) / spread AS value
         FROM {numbers} AS cells JOIN encoder_slots AS slots ON cells.feature = source_column
         UNION ALL
         SELECT {key}, slot, feature, list_contains(levels, coalesce(level, fill_text))::DOUBLE
@@ -37,8 +38,12 @@ def _scoring(key: str, numbers: str, texts: str, models: str = "true") -> str:
         SELECT id, model, layer_no, inputs
         FROM vectors, unit_weights WHERE layer_no = 1 AND unit_no = 0 AND {models}
         UNION ALL
-        SELECT id, model, layer_no + 1, list(bias + list_dot_product(weights, active) ORDER BY unit_no)
-        FROM (SELECT *, if(layer_no = 1, inputs, [greatest(v, 0) FOR v IN inputs]) AS active FROM layers)
+        SELECT id, model, layer_no + 1,
+               list(bias + list_dot_product(weights, active) ORDER BY unit_no)
+        FROM (
+            SELECT *, if(layer_no = 1, inputs, [greatest(v, 0) FOR v IN inputs]) AS active
+            FROM layers
+        )
         JOIN unit_weights USING (model, layer_no) GROUP BY id, model, layer_no
     ), scores AS (
         SELECT id, model, if(model = 'xgb', 1 / (1 + exp(-sum(leaf_value))), avg(leaf_value)) AS p
@@ -75,7 +80,9 @@ CITY_OPTIONS = f"""
 {_KNOWN_OPTIONS}
 UNION ALL
 SELECT state, unnest((SELECT list(DISTINCT city) FROM business_features)), 0, 'all'
-FROM (SELECT state FROM scenarios WHERE state IS NOT NULL EXCEPT SELECT state FROM business_features)
+FROM (
+    SELECT state FROM scenarios WHERE state IS NOT NULL EXCEPT SELECT state FROM business_features
+)
 """
 
 STARTING_CITIES = f"""

@@ -114,7 +114,8 @@ SELECT feature, position, if(is_numeric, 'numeric', 'categorical') AS role, n_mi
 FROM {FEATURE_COLUMNS} JOIN (
     SELECT feature, count(*) - count(x) AS n_missing, count(x) AS n_present
     FROM {NUMERIC_CELLS} GROUP BY ALL
-    UNION ALL SELECT column_name, count(*) - count(level), count(level) FROM {TEXT_CELLS} GROUP BY ALL
+    UNION ALL
+    SELECT column_name, count(*) - count(level), count(level) FROM {TEXT_CELLS} GROUP BY ALL
 ) USING (feature)
 """
 

@@ -58,7 +58,8 @@ WITH steps AS (
          OR positives IS DISTINCT FROM lead(positives) OVER down
     UNION ALL SELECT DISTINCT model, NULL, 0, 0 FROM steps
 )
-SELECT model, row_number() OVER (PARTITION BY model ORDER BY fp + tp) - 1 AS point, threshold, fp, tp,
+SELECT model, row_number() OVER (PARTITION BY model ORDER BY fp + tp) - 1 AS point,
+       threshold, fp, tp,
        fp / nullif(max(fp) OVER (PARTITION BY model), 0) AS fpr,
        tp / nullif(max(tp) OVER (PARTITION BY model), 0) AS tpr
 FROM points

@@ -8,7 +8,8 @@ def number(text: str) -> str:
     """A number text as a double, else null."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"try_cast({trimmed(text)} AS DOUBLE)"
-    return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({value}), {value}, NULL)"
+    is_number = f"regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({value})"
+    return f"if({is_number}, {value}, NULL)"
 
 
 def tidy(text: str) -> str:
@@ -82,16 +83,17 @@ def _indicators(table: str) -> str:
             FROM {_vocabulary(table)}
         ), listed AS (
             SELECT row_key, list(tag) AS own, (
-                SELECT coalesce(list([tag, if(copy = 1, stem, stem || '_' || copy)] ORDER BY rank), [])
+                SELECT list([tag, if(copy = 1, stem, stem || '_' || copy)] ORDER BY rank)
                 FROM named
             ) AS vocabulary
             FROM {table} LEFT JOIN {tags(table)} USING (row_key) GROUP BY row_key
         )
         SELECT row_key,
-               concat_ws('', [list_contains(own, v[1])::INT FOR v IN vocabulary].array_to_string(''))
+               coalesce([list_contains(own, v[1])::INT FOR v IN vocabulary].array_to_string(''), '')
                    AS cat_flags,
-               concat_ws('', [v[2] FOR v IN vocabulary IF list_contains(own, v[1])].array_to_string(','))
-                   AS set_columns
+               coalesce(
+                   [v[2] FOR v IN vocabulary IF list_contains(own, v[1])].array_to_string(','), ''
+               ) AS set_columns
         FROM listed
     )"""
 
@@ -187,7 +189,8 @@ CURRENT_BUSINESSES = f"""{WITH_RECORDS}
 SELECT business_id, origin, line_id, city, state, categories,
        {number("stars")} AS stars, {number("review_count")} AS review_count
 FROM (
-    SELECT *, if(business_id IN (SELECT business_id FROM businesses), 'updated', 'inserted') AS origin
+    SELECT *,
+           if(business_id IN (SELECT business_id FROM businesses), 'updated', 'inserted') AS origin
     FROM latest
     UNION ALL BY NAME
     SELECT *, 'kept' AS origin FROM businesses ANTI JOIN latest USING (business_id)
@@ -196,7 +199,9 @@ FROM (
 
 CLEAN_LOCATIONS = f"SELECT business_id, {tidy('city')} AS city, {STATE} AS state FROM businesses"
 
-CITY_SPELLINGS = f"SELECT row_key AS business_id, common_spelling AS city FROM {spellings(SNAPSHOT)}"
+CITY_SPELLINGS = f"""
+SELECT row_key AS business_id, common_spelling AS city FROM {spellings(SNAPSHOT)}
+"""
 
 NUMERIC_FIELDS = f"SELECT business_id, {_NUMBERS}, {number('stars')} AS stars FROM businesses"
 

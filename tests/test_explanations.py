@@ -37,7 +37,8 @@ def random_tree(random, depth, node=1):
     if not depth or (node & (node - 1) and random.random() < 0.35):
         return {node: random.normal()}
     split = {node: (int(random.integers(5)), float(random.integers(3)))}
-    return split | random_tree(random, depth - 1, 2 * node) | random_tree(random, depth - 1, 2 * node + 1)
+    left, right = (random_tree(random, depth - 1, child) for child in (2 * node, 2 * node + 1))
+    return split | left | right
 
 
 def test_a_worked_example():
@@ -149,7 +150,8 @@ def test_directions(spark, awkward_data, truth):
 def test_feature_report(spark, awkward_data, truth):
     rows = explanations.feature_report(spark, awkward_data).orderBy("rank").collect()
     assert [tuple(row) for row in rows] == [
-        (name, rank, feature_label(name), pytest.approx(size), expected_direction(truth["rf"], name)[1])
+        (name, rank, feature_label(name), pytest.approx(size))
+        + expected_direction(truth["rf"], name)[1:]
         for rank, (name, size) in enumerate(truth["rf"].importance.items(), 1)
     ]
 
@@ -164,7 +166,8 @@ def test_summary(spark, awkward_data, truth):
 
 def test_waterfalls(spark, awkward_data, truth):
     forest = truth["rf"]
-    walks = explanations.attribution_waterfall(spark, awkward_data).toPandas().groupby("business_id")
+    rows = explanations.attribution_waterfall(spark, awkward_data).toPandas()
+    walks = rows.groupby("business_id")
     assert len(walks) == len(forest.phi)
     for business, steps in walks:
         assert_waterfall(steps, forest.phi.loc[business], forest.base)
@@ -188,7 +191,7 @@ def test_what_if_waterfalls(spark, awkward_data):
             assert_waterfall(steps, explained.phi.loc[scenario], explained.base)
 
 
-def test_the_explanation_job_reports_on_the_better_ensemble(spark, awkward_data, truth, scores, out):
+def test_the_job_reports_on_the_better_ensemble(spark, awkward_data, truth, scores, out):
     code = max(["rf", "xgb"], key=lambda code: f1_score(scores.label, scores[code]))
     explained, example = truth[code], scores[code].round(9).idxmax()
     facts = len(scores), 100, example, pytest.approx(scores[code][example]), scores.label[example]
@@ -201,7 +204,8 @@ def test_the_explanation_job_reports_on_the_better_ensemble(spark, awkward_data,
 
     (metadata,) = (json.loads(f.read_text()) for f in Path(out.path("metadata")).glob("*.json"))
     assert (metadata["model"], metadata["example_business_id"]) == (code, example)
-    assert [top["feature"] for top in metadata["top_features"]] == list(explained.importance.index[:8])
+    listed = [top["feature"] for top in metadata["top_features"]]
+    assert listed == list(explained.importance.index[:8])
     leading = out.read("leading_attributions").toPandas()
     assert_cells(leading, "phi", explained.phi[explained.importance.index[:20]])
     (waterfall,) = Path(out.path("example_waterfall")).glob("*.csv")
@@ -250,11 +254,13 @@ def test_executive_summary(spark, awkward_data, truth, scores):
 def test_importance_of_a_small_table_is_not_estimated_but_exact(spark, awkward_data, truth):
     estimates = explanations.approx_attribution_importance(spark, awkward_data).toPandas()
     assert list(estimates.sort_values("rank").feature) == list(truth["rf"].importance.index)
-    np.testing.assert_allclose(estimates.estimate, truth["rf"].importance[estimates.feature], atol=1e-10)
+    exact = truth["rf"].importance[estimates.feature]
+    np.testing.assert_allclose(estimates.estimate, exact, atol=1e-10)
 
 
 def test_importance_from_a_growing_sample_keeps_its_bound(spark, medium_data):
-    explainer, table = stored_explainer(spark, medium_data, ["rf"]), modeling_table(spark, medium_data)
+    explainer = stored_explainer(spark, medium_data, ["rf"])
+    table = modeling_table(spark, medium_data)
 
     def estimate(rows):
         return explainer.estimate_importance(rows, "rf", "business_id", 1, 0.5, sample_rows=100)

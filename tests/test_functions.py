@@ -107,7 +107,7 @@ NOT_ONE_OBJECT = [
 
 def test_only_one_standard_json_object_is_a_map(spark):
     cases = [
-        (' {"a":"x", "b":true, "c":1.0, "d":null} ', {"a": "x", "b": "true", "c": "1.0", "d": None}),
+        (' {"a":"x", "b":true,"c":1.0,"d":null} ', {"a": "x", "b": "true", "c": "1.0", "d": None}),
         ('{"a":1,"b":{"a": [2]},"a":3}', {"a": "3", "b": '{"a":[2]}'}),
         ("{}", {}),
     ]
@@ -153,7 +153,8 @@ def test_a_missing_rating_is_not_a_high_one(spark):
 
 
 def test_cross_entropy_stays_finite(spark):
-    losses = evaluate(spark, lambda z: decisions.cross_entropy(z, F.lit(0)), [8e2, -8e2, 0.0], "double")
+    log_odds = [800.0, -800.0, 0.0]
+    losses = evaluate(spark, lambda z: decisions.cross_entropy(z, F.lit(0)), log_odds, "double")
     assert losses == pytest.approx([800, 0, math.log(2)])
 
 

@@ -102,7 +102,8 @@ def test_preparation_follows_its_settings(small_data, out):
     source = land_delivery(table_path(small_data, "business_lines"), out)
     table = run_preparation(source, out, override(DEFAULTS, {"prepare": changes})).toPandas()
     assert len(table) == 50 and table.record_id.is_unique and not table.high_rating.any()
-    assert list(table.filter(regex="^(attr|cat)_")) == ["attr_price_tier", "cat_eateries", "cat_provisions"]
+    flags = list(table.filter(regex="^(attr|cat)_"))
+    assert flags == ["attr_price_tier", "cat_eateries", "cat_provisions"]
     assert not {"stars", "categories", "attributes", "hours"} & set(table)
     assert out.read("dataset_summary").first().top_categories == ["Eateries", "Provisions"]
 
@@ -222,11 +223,12 @@ def test_deliveries_merge_in_any_order_and_twice(spark, awkward_data, current_ta
         merged = merge_delivery(delivery, current_table, str(tmp_path / "quarantine"))
     at_once = records.upsert_businesses(spark, awkward_data)
     assert_same_rows(merged.select(*at_once.columns), at_once)
-    quarantined = set(tuples(spark.read.parquet(str(tmp_path / "quarantine")).select("line", "reason")))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantined = set(tuples(quarantine.select("line", "reason")))
     assert {("{}", "no id"), ('[{"business_id":"in-a-list"}]', "malformed")} <= quarantined
 
 
-def test_a_stopped_merge_is_invisible_and_can_be_rerun(spark, awkward_data, current_table, tmp_path):
+def test_a_stopped_merge_is_invisible_and_reruns(spark, awkward_data, current_table, tmp_path):
     leftover = Path(current_table.path) / "version=1"
     leftover.mkdir()
     (leftover / "part-0.parquet").write_text("half a file")

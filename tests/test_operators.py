@@ -85,7 +85,7 @@ def test_distributions_of_nothing(spark, values):
 
 
 def test_a_category_needs_two_hundred_rows(spark):
-    rows = spark.range(200).selectExpr("1 AS high_rating", "1D AS cat_cat_cafes", "sign(id) AS cat_b")
+    rows = spark.range(200).selectExpr("1 AS high_rating", "1D AS cat_cat_cafes", "sign(id) cat_b")
     assert tuples(profiling.top_indicator_rates(rows)) == [(1, "cat_cafes", 200, 1.0)]
 
 

@@ -77,7 +77,8 @@ def test_a_label_outside_zero_and_one_is_refused(table):
 
 @pytest.mark.parametrize("draw", ["xxhash64(key)", "bigint(key) % 5"])
 def test_boundaries_are_found_by_refinement_and_among_colliding_draws(table, draw):
-    order = sampling.RandomOrder(table, F.col("high_rating"), F.expr(draw), "key", max_sorted_rows=1)
+    label = F.col("high_rating")
+    order = sampling.RandomOrder(table, label, F.expr(draw), "key", max_sorted_rows=1)
     (part,) = order.parts({label: [0, 100, 1] for label in order.sizes})
     rank = F.row_number().over(Window.partitionBy("high_rating").orderBy(F.expr(draw), "key"))
     expected = F.when(rank <= 100, 1).when(rank == 101, 2).otherwise(3)

@@ -28,7 +28,7 @@ def test_quantiles_of_all_features(spark, awkward_data):
 
 
 def test_quantiles_merged_from_many_tasks(spark):
-    rows = spark.range(0, 300_000, 1, 24).selectExpr("double(id) AS sorted", "exp(randn(1)) AS tail")
+    rows = spark.range(0, 300_000, 1, 24).selectExpr("double(id) sorted", "exp(randn(1)) tail")
     assert_within_rank_error(profiling.estimate_quantiles(rows, rows.columns), rows.toPandas())
 
 

@@ -41,7 +41,7 @@ def forget_commit(output, batch_id):
 
 
 @each_stream
-def test_shuffled_arrival_with_stops_and_a_replay(spark, awkward_data, tmp_path, query, source, statement):
+def test_any_order_with_stops_and_a_replay(spark, awkward_data, tmp_path, query, source, statement):
     inbox, output = with_empty_inbox(awkward_data, source, tmp_path / "data"), tmp_path / "out"
     table = pq.read_table(f"{awkward_data}/{source}.parquet")
     deliveries = np.array_split(np.random.default_rng(0).permutation(table.num_rows), 3)
