@@ -8,13 +8,13 @@ membership is then a comparison that each row makes on its own.
 from __future__ import annotations
 
 import bisect
-import itertools
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Hashable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,26 +78,28 @@ class RandomOrder:
     def parts(self, *divisions: Mapping[Hashable, Sequence[int]]) -> list[Column]:
         """For each division, the number of the part that a row falls into.
 
-        A division gives each stratum the sizes of its parts 0, 1, ...; the rest is the last part.
+        A division gives every stratum the sizes of parts 0, 1, ...; the rest is the last part.
         """
         ends = [
-            {name: list(itertools.accumulate(sizes)) for name, sizes in division.items()}
+            [list(zip(division, ranks)) for ranks in zip(*map(accumulate, division.values()))]
             for division in divisions
         ]
-        wanted = {(name, rank) for end in ends for name in end for rank in end[name] if rank}
-        is_after = self._comparisons(list(wanted))
-
-        def part_number(end: Mapping[Hashable, Sequence[int]]) -> Column:
-            number = F.lit(None).cast("int")
-            for name, ranks in end.items():
-                passed = sum((is_after[name, rank] if rank else 1 for rank in ranks), F.lit(0))
-                number = F.when(self._stratum == name, passed).otherwise(number)
-            return number
-
-        return [part_number(end) for end in ends]
-
-    def _comparisons(self, wanted: list[tuple[Hashable, int]]) -> dict[tuple, Column]:
-        """For each (stratum, rank): 1 if a row comes after the row at that rank, else 0."""
+        last_rows = self._rows_at({at for own in ends for end in own for at in end if at[1]})
+
+        def is_past(end: Sequence[tuple[Hashable, int]]) -> Column:
+            last_draw = last_key = F.lit(None)
+            for name, rank in end:
+                if rank:
+                    row, is_own = last_rows[name, rank], self._stratum == name
+                    last_draw = F.when(is_own, row["draw"]).otherwise(last_draw)
+                    last_key = F.when(is_own, row["key"]).otherwise(last_key)
+            later = F.when(self._draw == last_draw, self._key > last_key)
+            return F.coalesce(later, self._draw > last_draw, F.lit(True)).cast("int")
+
+        return [sum(map(is_past, own), F.lit(0)) for own in ends]
+
+    def _rows_at(self, wanted: Collection[tuple[Hashable, int]]) -> dict[tuple, Mapping]:
+        """The ``draw`` and ``key`` of the row at each (stratum, rank from 1)."""
         if not wanted:
             return {}
         shift = 64 - _BITS_PER_PASS
@@ -121,14 +123,7 @@ class RandomOrder:
             (row["stratum"], row["bucket"], row["rank"]): row
             for row in fetch(candidates, len(places) ** 2, "boundary rows").to_pylist()
         }
-        return {
-            target: self._is_after(found[place.stratum, place.bucket, place.rank])
-            for target, place in zip(wanted, places)
-        }
-
-    def _is_after(self, row: Mapping) -> Column:
-        tied_but_later = (self._draw == row["draw"]) & (self._key > row["key"])
-        return ((self._draw > row["draw"]) | tied_but_later).cast("int")
+        return {at: found[p.stratum, p.bucket, p.rank] for at, p in zip(wanted, places)}
 
     def _draws_in(self, places: Iterable[_Place], shift: int) -> DataFrame:
         stratum, bucket = F.col("stratum"), F.shiftright("draw", shift)
@@ -146,7 +141,7 @@ class RandomOrder:
 
 def _locate(stratum: Hashable, counts: Mapping[int, int], rank: int) -> _Place:
     buckets = sorted(counts)
-    ends = list(itertools.accumulate(counts[bucket] for bucket in buckets))
+    ends = list(accumulate(counts[bucket] for bucket in buckets))
     at = bisect.bisect_left(ends, rank)
     size = counts[buckets[at]]
     return _Place(stratum, buckets[at], rank - (ends[at] - size), size)

@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_MAX_OPEN_ACTIONS = 8
+MAX_OPEN_ACTIONS = 8
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions concurrently, in the caller's job group, and return results in order."""
-    with ThreadPoolExecutor(_MAX_OPEN_ACTIONS) as pool:
+    with ThreadPoolExecutor(MAX_OPEN_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

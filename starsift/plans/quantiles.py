@@ -65,10 +65,14 @@ class _Range(NamedTuple):
 
 
 def summarize(
-    rows: DataFrame, values: Sequence[str], shares: Sequence[float] = ()
+    rows: DataFrame, values: Sequence[str], shares: Sequence[float] = (), rank_error: float = 0.0
 ) -> list[Summary]:
-    """A summary of each SQL expression in ``values``, which give doubles or null but never NaN."""
-    return summarize_subsets(rows, values, shares, by=[], subsets=["true"])[0]
+    """A summary of each SQL expression in ``values``, which give finite doubles or null.
+
+    With a ``rank_error``, each quantile is a value at most that share of the values away from its
+    position, and the number of scans no longer grows with the table.
+    """
+    return summarize_subsets(rows, values, shares, [], ["true"], rank_error)[0]
 
 
 def summarize_subsets(
@@ -77,6 +81,7 @@ def summarize_subsets(
     shares: Sequence[float | Fraction],
     by: Sequence[str],
     subsets: Sequence[str],
+    rank_error: float = 0.0,
     buckets_per_scan: int = BUCKETS_PER_SCAN,
 ) -> list[list[Summary]]:
     """``summarize`` for several subsets of the rows, which may overlap, in shared scans.
@@ -85,15 +90,19 @@ def summarize_subsets(
     """
     cells = dict(_coarse_cells(rows, values, by, subsets))
     exact_shares = [Fraction(str(share)) for share in shares]
-    positions, places = {}, {}
+    positions, places, slack = {}, {}, {}
     for series, own in cells.items():
         histogram = _Histogram(own)
         if histogram.size:
             positions[series] = [share * (histogram.size - 1) for share in exact_shares]
+            slack[series] = rank_error * histogram.size
             ranks = {rank for position in positions[series] for rank in _neighbours(position)}
             places |= {(series, rank): histogram.locate(series, rank) for rank in ranks}
 
-    while ranges := sorted({span for span, _ in places.values() if span.first < span.last}):
+    def is_open(span: _Range) -> bool:
+        return span.first < span.last and span.size > slack[span.subset_no, span.value_no]
+
+    while ranges := sorted({span for span, _ in places.values() if is_open(span)}):
         finer = _split(rows, values, subsets, ranges, max(buckets_per_scan // len(ranges), 2))
         for (series, rank), (span, rank_inside) in places.items():
             if span in finer:
@@ -101,7 +110,9 @@ def summarize_subsets(
 
     def quantile(series: tuple[int, int], position: Fraction) -> float:
         lower, upper = (places[series, rank][0].first for rank in _neighbours(position))
-        return lower + float(Fraction(upper - lower) * (position % 1)) if lower < upper else lower
+        if rank_error or lower == upper:
+            return lower
+        return float(Fraction(lower) + (Fraction(upper) - Fraction(lower)) * (position % 1))
 
     def summary(*series: int) -> Summary:
         n_rows = int(cells[series]["n"].sum()) if series in cells else 0

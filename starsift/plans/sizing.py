@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BYTES_PER_BUSY_CORE = 64 * 1024 * 1024
+# Parquet splits only between row groups, so with less than this per core some cores get nothing.
+BYTES_PER_BUSY_CORE = 64 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,7 +27,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows are too few for their file splits to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return estimated_bytes(rows) < cores * _BYTES_PER_BUSY_CORE
+    return estimated_bytes(rows) < cores * BYTES_PER_BUSY_CORE
 
 
 def spread(rows: DataFrame) -> DataFrame:

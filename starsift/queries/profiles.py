@@ -13,7 +13,7 @@ from starsift.operators import distributions, profiling, selection
 from starsift.operators.correlation import pairwise_correlations
 from starsift.operators.domains import sorted_levels
 from starsift.operators.roles import column_roles
-from starsift.plans.sizing import local_table, spread
+from starsift.plans.sizing import local_table
 from starsift.queries.inputs import modeling_table
 from starsift.schema import KEY, LABEL
 
@@ -96,7 +96,7 @@ def validate_modeling_table(
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians, quartiles and outer percentiles of all numeric features, within 0.001 in rank."""
     table = modeling_table(spark, data_dir)
-    return profiling.estimate_quantiles(spread(table), column_roles(table).numeric)
+    return profiling.estimate_quantiles(table, column_roles(table).numeric)
 
 
 def distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def require(spark: SparkSession, path: str, what: str) -> None:
+def require(spark: SparkSession, path: str | None, what: str) -> None:
     """Fail with a message that says what is missing and where it was expected."""
-    if not exists(spark, path):
+    if not path or not exists(spark, path):
         raise FileNotFoundError(f"No {what} at {path}")
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from starsift.jobs.artifacts import Artifacts
+from starsift.plans import sizing
 from starsift.session import build_session
 from tests.awkward import write_awkward_copy
 
@@ -42,8 +43,9 @@ def out(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small inputs take the plans of large ones: no broadcasts, many slices and batches."""
+    monkeypatch.setattr(sizing, "BYTES_PER_BUSY_CORE", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
