@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -62,7 +63,7 @@ class TreeModel:
         nodes["slot"][nodes["node_no"] >> depth == 1] = LEAF
         return replace(self, nodes=nodes)
 
-    def leaves_reached(self, rows: np.ndarray):
+    def leaves_reached(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Yield, tree by tree, the index in ``nodes`` of the leaf that each encoded row reaches."""
         is_leaf = self.nodes["slot"] == LEAF
         # A row that has reached a leaf keeps going "left", which is the leaf itself.

@@ -201,23 +201,22 @@ def _fit_levels(
     if not columns:
         return {fold: Encoder([]) for fold in held_out}
     # Each fold's counts go to all the other folds, so the rows are scanned only once.
-    counts = materialize(
+    counts = (
         statistics.level_counts(rows, columns, [FOLD])
         .withColumn(FOLD, F.explode(F.array_remove(F.lit(list(held_out)), F.col(FOLD))))
         .groupBy(FOLD, "column_no", "level")
-        .agg(F.sum("n").alias("n")),
-        "levels",
+        .agg(F.sum("n").alias("n"), text_at(columns, F.col("column_no")).alias("source_column"))
     )
+    # Partitioning lets a column with few levels be broadcast even if another has millions.
+    counts = materialize(counts, "levels", partition_by=[FOLD, "source_column"])
     summaries = _summarize_levels(counts, max_frequent=int(1 / min_share))
     found = fetch(summaries, len(columns) * len(held_out), "level summaries").sort_by("column_no")
     slots: dict[int, list[Slot]] = {fold: [] for fold in held_out}
     for summary in found.to_pylist():
         slots[summary[FOLD]] += _level_slots(columns[summary["column_no"]], summary, min_share)
-
-    named = counts.withColumn("source_column", text_at(columns, F.col("column_no")))
     return {
-        fold: Encoder(slots[fold], _without_own_slot(named.where(F.col(FOLD) == fold), slots[fold]))
-        for fold in held_out
+        fold: Encoder(own, _without_own_slot(counts.where(F.col(FOLD) == fold), own))
+        for fold, own in slots.items()
     }
 
 
@@ -311,6 +310,8 @@ def encoded_entries(encoded: DataFrame, encoder: Encoder, key: str) -> DataFrame
 def active_levels(rows: DataFrame, encoder: Encoder, key: str) -> DataFrame:
     """Per row and categorical column: the one slot that is set, counted within the column."""
     levels = encoder.only([at for at, slot in enumerate(encoder.slots) if slot.kind != NUMERIC])
+    if not levels.slots:
+        raise ValueError("The encoder has not learned any levels")
     sources = [slot.source_column for slot in levels.slots]
     columns = []
     for name in levels.source_columns:

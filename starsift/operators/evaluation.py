@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from starsift.functions.decisions import POSITIVE_FROM, cross_entropy
 from starsift.functions.numbers import is_present
 from starsift.plans.joins import lookup
-from starsift.plans.ordering import SLICE, running_totals, slice_in_order, up_to_here
+from starsift.plans.ordering import (
+    SLICE,
+    one_task_per_slice,
+    running_totals,
+    slice_in_order,
+    up_to_here,
+)
 from starsift.plans.sizing import small_table
 from starsift.plans.workspace import checkpoint
 from starsift.schema import KEY, LABEL, LOGISTIC
@@ -83,8 +89,9 @@ def full_metrics(
     """
     negatives, positives = F.col("negatives").cast("double"), F.col("positives")
     in_slice = up_to_here(Window.partitionBy(*groups, SLICE).orderBy(F.desc("p")))
+    counts = _score_counts(scored, groups, F.col("p") if rank_by is None else rank_by)
     slices = (
-        _score_counts(scored, groups, F.col("p") if rank_by is None else rank_by)
+        one_task_per_slice(counts)
         .withColumn("within", negatives * (F.sum(positives).over(in_slice) - positives / 2))
         .groupBy(*groups, SLICE)
         .agg(*[F.sum(name).alias(name) for name in (*CONFUSION, *_CLASS_ROWS, "within")])
@@ -155,7 +162,7 @@ def roc_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     in_slice = Window.partitionBy(*groups, SLICE).orderBy(*descending)
     is_first = (F.col("slice_no") == 1) & (F.row_number().over(in_slice) == 1)
     next_step = F.coalesce(F.lead(step).over(in_slice), "step_after_slice")
-    marked = counts.join(seams, [*groups, SLICE]).select(
+    marked = one_task_per_slice(counts.join(seams, [*groups, SLICE])).select(
         *counts.columns, (is_first | ~step.eqNullSafe(next_step)).cast("int").alias("kept")
     )
     kept = running_totals(checkpoint(marked), groups, descending, [*_CLASS_ROWS, "kept"])

@@ -80,23 +80,21 @@ class RandomOrder:
 
         A division gives every stratum the sizes of parts 0, 1, ...; the rest is the last part.
         """
-        ends = [
-            [list(zip(division, ranks)) for ranks in zip(*map(accumulate, division.values()))]
-            for division in divisions
-        ]
-        last_rows = self._rows_at({at for own in ends for end in own for at in end if at[1]})
+        boundaries = list(map(_boundaries, divisions))
+        last_rows = self._rows_at(
+            {(name, rank) for own in boundaries for end in own for name, rank in end.items()}
+        )
 
-        def is_past(end: Sequence[tuple[Hashable, int]]) -> Column:
+        def is_past(boundary: Sizes) -> Column:
             last_draw = last_key = F.lit(None)
-            for name, rank in end:
-                if rank:
-                    row, is_own = last_rows[name, rank], self._stratum == name
-                    last_draw = F.when(is_own, row["draw"]).otherwise(last_draw)
-                    last_key = F.when(is_own, row["key"]).otherwise(last_key)
-            later = F.when(self._draw == last_draw, self._key > last_key)
-            return F.coalesce(later, self._draw > last_draw, F.lit(True)).cast("int")
+            for name, rank in boundary.items():
+                row, is_own = last_rows[name, rank], self._stratum == name
+                last_draw = F.when(is_own, row["draw"]).otherwise(last_draw)
+                last_key = F.when(is_own, row["key"]).otherwise(last_key)
+            tie_break = F.when(self._draw == last_draw, self._key > last_key)
+            return F.coalesce(tie_break, self._draw > last_draw, F.lit(True)).cast("int")
 
-        return [sum(map(is_past, own), F.lit(0)) for own in ends]
+        return [sum(map(is_past, own), F.lit(0)) for own in boundaries]
 
     def _rows_at(self, wanted: Collection[tuple[Hashable, int]]) -> dict[tuple, Mapping]:
         """The ``draw`` and ``key`` of the row at each (stratum, rank from 1)."""
@@ -139,6 +137,12 @@ class RandomOrder:
         return histogram
 
 
+def _boundaries(division: Mapping[Hashable, Sequence[int]]) -> list[Sizes]:
+    """For the end of each part: how many rows lie before it, in the strata where any do."""
+    ends = zip(*map(accumulate, division.values()))
+    return [{name: rank for name, rank in zip(division, ranks) if rank} for ranks in ends]
+
+
 def _locate(stratum: Hashable, counts: Mapping[int, int], rank: int) -> _Place:
     buckets = sorted(counts)
     ends = list(accumulate(counts[bucket] for bucket in buckets))

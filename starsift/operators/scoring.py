@@ -6,7 +6,7 @@ scoring needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +64,9 @@ def score_with_all(rows: DataFrame, model_set: ModelSet, keep: Sequence[str]) ->
     )
 
 
-def by_requested_model(codes: Sequence[str], evaluate, width: int) -> Column:
+def by_requested_model(
+    codes: Sequence[str], evaluate: Callable[[str, np.ndarray], np.ndarray], width: int
+) -> Column:
     """An array of ``evaluate(code, encoded rows)`` for the ``model`` that each row names.
 
     Rows that name none of the codes get NaN.

@@ -33,6 +33,12 @@ def slice_in_order(rows: DataFrame, groups: Sequence[str], order: Order) -> Data
     return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Arrange rows for a window over their slice. Hashing would pile some slices on one task."""
+    max_slices = sliced.sparkSession._jconf.numShufflePartitions()
+    return sliced.repartitionById(max_slices, F.col(SLICE))
+
+
 def running_totals(
     sliced: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]
 ) -> DataFrame:
@@ -58,7 +64,7 @@ def running_totals(
         Window.partitionBy(*groups, SLICE).orderBy(F.desc_nulls_last("_opening"), *order)
     )
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        one_task_per_slice(sliced.unionByName(openings, allowMissingColumns=True))
         .withColumns(
             {f"running_{name}": F.sum(name).over(so_far) for name in weights}
             | {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in weights}

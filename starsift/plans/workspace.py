@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into Parquet, so later steps prune columns and know the true size."""
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)

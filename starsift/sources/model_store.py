@@ -69,8 +69,12 @@ def save_models(spark: SparkSession, folder: str, model_set: ModelSet) -> None:
         elif exists(spark, table_path(folder, name)):
             # Earlier models would not fit the new encoder.
             tables[name] = local_table(spark, [], _SCHEMAS[name])
-    writes = [partial(write_table, rows, table_path(folder, name)) for name, rows in tables.items()]
-    side_by_side(spark, writes)
+
+    def write(name: str) -> None:
+        partition_by = ["source_column"] if name == "pooled_levels" else []
+        write_table(tables[name], table_path(folder, name), partition_by=partition_by)
+
+    side_by_side(spark, [partial(write, name) for name in tables])
 
 
 def load_models(spark: SparkSession, folder: str, codes: Sequence[str] = MODEL_CODES) -> ModelSet:

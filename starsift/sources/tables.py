@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,9 +49,12 @@ def named_table(
     return read_table(spark, table_path(folder, name), f"table {name}", schema)
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the table at ``path`` and return it as read back with its declared schema."""
-    rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
+    options = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS.get(file_format, {})}
+    rows.write.save(path, file_format, "overwrite", list(partition_by), **options)
     return read_table(rows.sparkSession, path, "written table", rows.schema, file_format)
 
 
