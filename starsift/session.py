@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile larger methods, so wide stages are better off not being fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that run side by side would push each other's generated code out of the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

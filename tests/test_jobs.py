@@ -152,6 +152,15 @@ def test_reported_metrics_are_those_of_the_saved_models(spark, finished_run):
     assert_same_rows(out.read("explained_rows").select("record_id"), held_out.select("record_id"))
 
 
+def test_all_five_models_generalize_on_one_split(spark, medium_data, config_file):
+    ranking = fitting.train_and_compare(spark, medium_data, settings=load_settings(config_file))
+    rows = {row.model: row for row in ranking.collect()}
+    assert {(row.n_train, row.n_test) for row in rows.values()} == {(4200, 1800)}
+    assert rows.pop("dt").auc_roc >= 0.60
+    assert sorted(rows) == ["logreg", "mlp", "rf", "xgb"]
+    assert min(row.auc_roc for row in rows.values()) >= 0.66
+
+
 def test_later_stages_rerun_alone_and_replace_their_artifacts(finished_run, config_file):
     out, listing = finished_run
     cli.main(["run", "--output", out.root, "--config", config_file, "--only", "train", "explain"])
