@@ -48,7 +48,11 @@ def _score(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     """Score a raw snapshot with one stored model."""
     snapshot = read_table(spark, args.snapshot, "snapshot")
     model_set = load_models(spark, args.models, [args.model])
-    scores = predict.score_snapshot(snapshot, model_set, args.model, settings.prepare)
+    tags = None
+    if args.summary:
+        summary = read_table(spark, args.summary, "summary", "top_categories array<string>", "json")
+        tags = summary.first()["top_categories"]
+    scores = predict.score_snapshot(snapshot, model_set, args.model, settings.prepare, tags)
     return write_table(scores, f"{args.output}/scores")
 
 
@@ -94,9 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     command("explain", _explain, table=table, models=models).add_argument(
         "--background", help="Parquet rows to explain against; drawn from the table if absent"
     )
-    command("score", _score, snapshot="Parquet table of businesses", models=models).add_argument(
-        "--model", choices=MODEL_CODES, default=BOOSTED
-    )
+    score = command("score", _score, snapshot="Parquet table of raw businesses", models=models)
+    score.add_argument("--model", choices=MODEL_CODES, default=BOOSTED)
+    score.add_argument("--summary", help="the training run's dataset summary, for its exact tags")
     command("what-if", _what_if, requests="Parquet table of requests", table=table, models=models)
     command("upsert", _upsert, lines="Parquet table of export lines").add_argument(
         "--snapshot", help="Parquet table of raw businesses to start from"
@@ -106,6 +110,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the top of its result."""
-    args = _parser().parse_args(arguments)
-    settings = load_settings(args.config) if args.config else DEFAULTS
-    args.job(build_session(), args, settings).show(_SHOWN_ROWS, truncate=False)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    try:
+        settings = load_settings(args.config) if args.config else DEFAULTS
+        args.job(build_session(), args, settings).show(_SHOWN_ROWS, truncate=False)
+    except FileNotFoundError as missing:
+        parser.exit(1, f"{parser.prog}: {missing}\n")

@@ -19,17 +19,23 @@ def score_snapshot(
     model_set: ModelSet,
     code: str,
     settings: PrepareSettings = DEFAULTS.prepare,
+    training_tags: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Derive the features of all-text business records and give each a decision."""
+    """Derive the features of all-text business records and give each a decision.
+
+    ``training_tags`` are the ``top_categories`` of the model's dataset summary. Without them, a
+    tag sets the indicator whose column name it would have, whatever its case and punctuation.
+    """
     flat = cleaning.flatten_records(
         cleaning.type_snapshot(spread(snapshot)), [KEY, "categories"], settings
     )
-    indicators = tags.indicator_columns(model_set.encoder.source_columns)
-    features = cleaning.correct_spelling(
-        tags.with_indicators_named(flat, indicators),
-        cleaning.spelling_corrections(snapshot, "city"),
-        "city",
-    )
+    if training_tags is None:
+        indicators = tags.indicator_columns(model_set.encoder.source_columns)
+        tagged = tags.with_indicators_named(flat, indicators)
+    else:
+        tagged = tags.with_tag_indicators(flat, tags.vocabulary_of(training_tags))
+    corrections = cleaning.spelling_corrections(snapshot, "city")
+    features = cleaning.correct_spelling(tagged, corrections, "city")
     encoded = model_set.encoder.encode(features, [KEY])
     return with_decisions(encoded.select(KEY, probability(model_set.models[code]).alias("p")))
 

@@ -12,6 +12,7 @@ from starsift.config import DEFAULTS, load_settings, override
 from starsift.jobs import workflow
 from starsift.jobs.artifacts import LAYOUT, Artifacts
 from starsift.jobs.ingest import MalformedLineError, land_delivery, run_ingestion
+from starsift.jobs.predict import score_snapshot
 from starsift.jobs.prepare import run_preparation
 from starsift.jobs.train import METRICS_SCHEMA, run_training
 from starsift.jobs.upsert import load_snapshot, merge_delivery
@@ -19,6 +20,7 @@ from starsift.operators.sampling import assign_splits
 from starsift.operators.scoring import ModelSet, score_with_all
 from starsift.queries import fitting, records, records_sql
 from starsift.queries.inputs import modeling_table
+from starsift.schema import NESTED_FIELDS, RECORD_FIELDS
 from starsift.sources.model_store import MissingModelError, load_models, save_models
 from starsift.sources.tables import named_table, table_path, write_report, write_table
 from starsift.sources.versioned import VersionedTable
@@ -172,12 +174,35 @@ def test_freshly_trained_models_serve_predictions(spark, small_data, finished_ru
     shared = ["--models", out.models, "--output", str(tmp_path)]
     requests, snapshot = (table_path(small_data, name) for name in ("scenarios", "businesses"))
     cli.main(["what-if", "--requests", requests, "--table", out.path("modeling_table"), *shared])
-    cli.main(["score", "--snapshot", snapshot, "--model", "mlp", *shared])
+    summary = out.path("dataset_summary")
+    cli.main(["score", "--snapshot", snapshot, "--model", "mlp", "--summary", summary, *shared])
     answers = spark.read.parquet(str(tmp_path / "answers"))
     assert answers.count() == 100 and answers.dropna().select("model").distinct().count() == 5
     assert spark.read.parquet(str(tmp_path / "scores")).dropna().count() == 700
 
 
+def test_raw_records_score_as_their_rows_did_in_training(spark, finished_run):
+    out, _ = finished_run
+    parsed = out.read("parsed_lines").where("status = 'accepted'")
+    snapshot = parsed.select(
+        *[
+            (F.to_json(name) if name in NESTED_FIELDS else F.col(name).cast("string")).alias(name)
+            for name in RECORD_FIELDS
+        ]
+    )
+    models = load_models(spark, out.models, ["logreg"])
+    tags = out.read("dataset_summary").first().top_categories
+    served = score_snapshot(snapshot, models, "logreg", training_tags=tags)
+    trained = score_with_all(out.read("modeling_table"), models, ["business_id"])
+    assert_same_rows(served.select("business_id", "p"), trained.drop("model"))
+
+
+def test_the_command_line_reports_a_missing_input_in_one_line(out, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["train", "--table", f"{out.root}/nowhere", "--output", out.root])
+    assert capsys.readouterr().err.endswith(f"starsift: No modeling table at {out.root}/nowhere\n")
+
+
 def test_skipping_training_skips_explanation():
     assert workflow.stages_without(["train"]) == ["land", "prepare"]
     assert workflow.stages_without(["land", "explain"]) == ["prepare", "train"]
