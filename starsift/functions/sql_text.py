@@ -42,11 +42,11 @@ def array_of(expressions: Iterable[str], element_type: str) -> Column:
 
 
 def compiled_in_pieces(column: Column) -> Column:
-    """The same value, but keeping the projection that holds it out of whole-stage code generation.
+    """The same value, but keeping the step that computes it out of whole-stage code generation.
 
     A fused stage is one Java method, and the JVM only interprets methods above 8 kB, which makes a
-    projection of many features several times slower. Spark does not fuse higher-order functions;
-    around one, it compiles the projection as many small methods.
+    stage over many features several times slower. Spark does not fuse higher-order functions;
+    around one, it compiles a projection or filter as many small methods.
     """
     return F.when(F.expr("exists(array(true), always -> always)"), column)
 

@@ -295,8 +295,9 @@ def fill_texts(rows: DataFrame, modes: Mapping[str, str | None]) -> DataFrame:
 def encoded_entries(encoded: DataFrame, encoder: Encoder, key: str) -> DataFrame:
     """The feature matrix as (key, ``slot``, ``feature``, ``value``), without unset level slots."""
     is_numeric = array_of((str(slot.kind == NUMERIC) for slot in encoder.slots), "BOOLEAN")
+    # A plain posexplode would add a filter for empty arrays, and so encode every row twice.
     return (
-        encoded.select(key, F.posexplode(FEATURES).alias("slot", "value"))
+        encoded.select(key, F.posexplode_outer(FEATURES).alias("slot", "value"))
         .where(F.get(is_numeric, "slot") | (F.col("value") != 0))
         .select(
             key,

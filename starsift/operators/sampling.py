@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.config import SplitSettings
+from starsift.functions.sql_text import compiled_in_pieces
 from starsift.plans.ordering import number_rows
 from starsift.plans.sizing import fetch
 from starsift.schema import FOLD, LABEL, SPLIT
@@ -197,8 +198,8 @@ def assign_splits(table: DataFrame, key: str, settings: SplitSettings, seed: int
         {label: [test[label], validation[label]] for label in rest},
         {label: [test[label], *folds[label][:-1]] for label in rest},
     )
-    split = F.get(F.lit([TEST, VALIDATION, TRAIN]), split_part)
-    fold = F.get(F.lit(list(range(settings.folds))), fold_part - 1)
+    split = compiled_in_pieces(F.get(F.lit([TEST, VALIDATION, TRAIN]), split_part))
+    fold = compiled_in_pieces(F.get(F.lit(list(range(settings.folds))), fold_part - 1))
     return Assignment(table.withColumns({SPLIT: split, FOLD: fold}), folds)
 
 
