@@ -58,6 +58,10 @@ class SplitSettings:
     validation_share: float = 0.2
     folds: int = 5
 
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("Cross-validation needs at least two folds")
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -71,6 +75,12 @@ class NetworkSettings:
     patience: int = 4
     min_improvement: float = 1e-4
 
+    def __post_init__(self) -> None:
+        if min(self.hidden_units, self.batch_size, self.epochs, self.patience) < 1:
+            raise ValueError("The network's units, batch size, epochs and patience start at 1")
+        if not 0 <= self.dropout_rate < 1:
+            raise ValueError("The dropout rate must be at least 0 and below 1")
+
 
 @dataclass(frozen=True)
 class SweepSettings:

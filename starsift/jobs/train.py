@@ -33,7 +33,7 @@ from starsift.sources.model_store import save_models
 from starsift.sources.tables import read_table
 from starsift.training.data import TrainingData, prepare_training
 from starsift.training.network import HISTORY_SCHEMA, Trial, fit_networks, sweep_trials
-from starsift.training.search import fit_model, grid_search
+from starsift.training.search import SearchResult, fit_model, grid_search
 
 METRICS_SCHEMA = (
     "model string, rank int, n_train bigint, n_test bigint, tp bigint, fp bigint, fn bigint, "
@@ -108,17 +108,24 @@ def run_grid_search(
             lambda: out.write("best_params", _as_row(out.spark, {code: search.parameters})),
         ],
     )
+    results = {"test_f1": held_out["f1"], "test_auc": held_out["auc_roc"]} if held_out else {}
+    return _trial_table(out.spark, search, results)
+
+
+def _trial_table(spark: SparkSession, search: SearchResult, winner_results: Mapping) -> DataFrame:
+    folds = [f"f1_{fold}" for fold in range(search.fold_f1.shape[1])]
     trials = [
-        {"trial": number + 1, **point}
-        | {f"f1_{fold}": f1 for fold, f1 in enumerate(scores)}
-        | {"mean_f1": scores.mean(), "is_best": number == search.best}
-        for number, (point, scores) in enumerate(zip(search.points, search.fold_f1))
+        {"trial": number, **point, **dict(zip(folds, f1)), "mean_f1": f1.mean(), "is_best": False}
+        for number, (point, f1) in enumerate(zip(search.points, search.fold_f1), 1)
     ]
-    winner = trials[search.best]
-    winner |= {"test_f1": held_out and held_out["f1"], "test_auc": held_out and held_out["auc_roc"]}
-    types = {int: "int", bool: "boolean"}
-    schema = ", ".join(f"{name} {types.get(type(v), 'double')}" for name, v in winner.items())
-    return local_table(out.spark, trials, schema)
+    trials[search.best] |= {"is_best": True, **winner_results}
+
+    def field(name: str) -> str:
+        is_whole = all(isinstance(trial[name], int) for trial in trials)
+        return f"{name} {'int' if is_whole else 'double'}"
+
+    fields = ", ".join(map(field, ["trial", *search.parameters, *folds, "mean_f1"]))
+    return local_table(spark, trials, f"{fields}, is_best boolean, test_f1 double, test_auc double")
 
 
 def fit_main_network(data: TrainingData, out: Artifacts, settings: Settings) -> Model:

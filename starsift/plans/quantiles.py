@@ -10,7 +10,7 @@ for a trillion. Only histograms of bounded size are shuffled and collected.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -90,36 +90,21 @@ def summarize_subsets(
     """
     cells = dict(_coarse_cells(rows, values, by, subsets))
     exact_shares = [Fraction(str(share)) for share in shares]
-    positions, places, slack = {}, {}, {}
-    for series, own in cells.items():
-        histogram = _Histogram(own)
-        if histogram.size:
-            positions[series] = [share * (histogram.size - 1) for share in exact_shares]
-            slack[series] = rank_error * histogram.size
-            ranks = {rank for position in positions[series] for rank in _neighbours(position)}
-            places |= {(series, rank): histogram.locate(series, rank) for rank in ranks}
-
-    def is_open(span: _Range) -> bool:
-        return span.first < span.last and span.size > slack[span.subset_no, span.value_no]
-
-    while ranges := sorted({span for span, _ in places.values() if is_open(span)}):
+    searches = {
+        series: _Search(series, _Histogram(own), exact_shares, rank_error)
+        for series, own in cells.items()
+    }
+    while ranges := sorted({span for search in searches.values() for span in search.open_ranges()}):
         finer = _split(rows, values, subsets, ranges, max(buckets_per_scan // len(ranges), 2))
-        for (series, rank), (span, rank_inside) in places.items():
-            if span in finer:
-                places[series, rank] = finer[span].locate(series, rank_inside)
-
-    def quantile(series: tuple[int, int], position: Fraction) -> float:
-        lower, upper = (places[series, rank][0].first for rank in _neighbours(position))
-        if rank_error or lower == upper:
-            return lower
-        return float(Fraction(lower) + (Fraction(upper) - Fraction(lower)) * (position % 1))
+        for search in searches.values():
+            search.narrow(finer)
 
     def summary(*series: int) -> Summary:
         n_rows = int(cells[series]["n"].sum()) if series in cells else 0
-        if series not in positions:
+        if not n_rows or not searches[series].n_values:
             return Summary(n_rows, 0, [None] * len(shares))
-        n_values, *moments = _merge_moments(cells[series])
-        return Summary(n_rows, n_values, [quantile(series, p) for p in positions[series]], *moments)
+        search = searches[series]
+        return Summary(n_rows, search.n_values, search.quantiles(), *_merge_moments(cells[series]))
 
     return [[summary(s, v) for v in range(len(values))] for s in range(len(subsets))]
 
@@ -147,14 +132,52 @@ class _Histogram:
         return span, rank - self._first_ranks.item(at)
 
 
-def _merge_moments(cells: np.ndarray) -> tuple[int, float, float, float, float]:
+class _Search:
+    """The ranges that are known to hold the values around one series' quantile positions."""
+
+    def __init__(
+        self,
+        series: tuple[int, int],
+        histogram: _Histogram,
+        shares: Sequence[Fraction],
+        rank_error: float,
+    ) -> None:
+        self.n_values = histogram.size
+        self._series, self._slack = series, rank_error * self.n_values
+        self._positions = [share * (self.n_values - 1) for share in shares if self.n_values]
+        ranks = {rank for position in self._positions for rank in _neighbours(position)}
+        self._places = {rank: histogram.locate(series, rank) for rank in ranks}
+
+    def open_ranges(self) -> list[_Range]:
+        """The ranges that are still too wide."""
+        spans = (span for span, _ in self._places.values())
+        return [span for span in spans if span.first < span.last and span.size > self._slack]
+
+    def narrow(self, finer: Mapping[_Range, _Histogram]) -> None:
+        """Step from each range that has been split into the right one of its buckets."""
+        for rank, (span, rank_inside) in self._places.items():
+            if span in finer:
+                self._places[rank] = finer[span].locate(self._series, rank_inside)
+
+    def quantiles(self) -> list[float]:
+        """The answers, once no range is open. Estimates are actual values, never interpolated."""
+        answers = []
+        for position in self._positions:
+            lower, upper = (Fraction(self._places[rank][0].first) for rank in _neighbours(position))
+            step = 0 if self._slack else (upper - lower) * (position % 1)
+            answers.append(float(lower + step))
+        return answers
+
+
+def _merge_moments(cells: np.ndarray) -> tuple[float, float, float, float]:
+    """The lowest and highest value, the mean and the variance of all the cells together."""
     cells = cells[~np.isnan(cells["low"])]
-    n, low, high = cells["n"], float(cells["low"].min()), float(cells["high"].max())
+    low, high = float(cells["low"].min()), float(cells["high"].max())
     if low == high:
-        return int(n.sum()), low, high, low, 0.0
-    mean = np.average(cells["mean"], weights=n)
-    variance = np.average(cells["variance"] + (cells["mean"] - mean) ** 2, weights=n)
-    return int(n.sum()), low, high, float(mean), float(variance)
+        return low, high, low, 0.0
+    mean = np.average(cells["mean"], weights=cells["n"])
+    variance = np.average(cells["variance"] + (cells["mean"] - mean) ** 2, weights=cells["n"])
+    return low, high, float(mean), float(variance)
 
 
 def _fetch_cells(

@@ -12,6 +12,7 @@ from starsift.jobs.explain import explain_stored_models
 from starsift.jobs.predict import explain_requests
 from starsift.jobs.summary import headline_report
 from starsift.operators.attribution import Explainer
+from starsift.operators.importance import estimate_importance
 from starsift.operators.sampling import TRAIN, VALIDATION
 from starsift.operators.scenarios import ScenarioRules
 from starsift.operators.scoring import ModelSet
@@ -59,7 +60,7 @@ def approx_attribution_importance(
 ) -> DataFrame:
     """The forest's importances to within 5% of the largest, from as few rows as that takes."""
     explainer = stored_explainer(spark, data_dir, [FOREST])
-    return explainer.estimate_importance(modeling_table(spark, data_dir), FOREST, KEY, seed)
+    return estimate_importance(explainer, modeling_table(spark, data_dir), FOREST, KEY, seed)
 
 
 def attribution_direction(spark: SparkSession, data_dir: str) -> DataFrame:

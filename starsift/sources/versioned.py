@@ -24,6 +24,8 @@ class VersionedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The highest complete version, optionally among those below ``before``."""
+        if before and complete_folders(self.spark, self._folder(before - 1)):
+            return before - 1
         folders = complete_folders(self.spark, self._folder("*"))
         versions = (int(folder.rpartition("=")[2]) for folder in folders)
         return max((n for n in versions if before is None or n < before), default=None)

@@ -13,6 +13,7 @@ from starsift.jobs.explain import explain_stored_models
 from starsift.models.shapley import shapley_values
 from starsift.models.trees import LEAF, TreeModel
 from starsift.operators.attribution import Explainer
+from starsift.operators.importance import estimate_importance
 from starsift.operators.wording import feature_label
 from starsift.queries import explanations, predictions_sql
 from starsift.queries.inputs import modeling_table, modeling_table_path, stored_explainer
@@ -263,7 +264,7 @@ def test_importance_from_a_growing_sample_keeps_its_bound(spark, medium_data):
     table = modeling_table(spark, medium_data)
 
     def estimate(rows):
-        return explainer.estimate_importance(rows, "rf", "business_id", 1, 0.5, sample_rows=100)
+        return estimate_importance(explainer, rows, "rf", "business_id", 1, 0.5, sample_rows=100)
 
     both = estimate(table).join(explainer.importance(table, ["rf"]), "feature").toPandas()
     assert 0 < abs(both.estimate - both.mean_abs_phi).max() <= 0.5 * both.mean_abs_phi.max()

@@ -229,9 +229,18 @@ def test_training_refuses_a_table_with_the_rating(spark, small_data, out):
         run_training(path, out)
 
 
-def test_a_misspelt_setting_is_an_error():
-    with pytest.raises(ValueError, match="Unknown setting 'max_deep'"):
-        override(DEFAULTS, {"grids": {"dt": {"max_deep": [1]}}})
+@pytest.mark.parametrize(
+    ("changes", "message"),
+    [
+        ({"grids": {"dt": {"max_deep": [1]}}}, "Unknown setting 'max_deep'"),
+        ({"split": {"folds": 1}}, "two folds"),
+        ({"network": {"epochs": 0}}, "start at 1"),
+        ({"network": {"dropout_rate": 1}}, "dropout rate"),
+    ],
+)
+def test_a_misspelt_or_impossible_setting_is_an_error(changes, message):
+    with pytest.raises(ValueError, match=message):
+        override(DEFAULTS, changes)
 
 
 def test_a_new_save_leaves_no_earlier_model_behind(spark, small_data, tmp_path):
