@@ -32,14 +32,16 @@ def lookup(
 ) -> DataFrame:
     """Add to ``rows`` the columns of ``table``, which has one row per key.
 
-    Nothing is shuffled if either side is within the broadcast threshold. Otherwise each hot key is
-    salted over as many tasks as its rows need. ``how`` is ``left`` or ``inner``.
+    A table within the broadcast threshold is broadcast. Rows within it first narrow the table to
+    their keys. Otherwise each hot key is salted over as many tasks as its rows need. ``how`` is
+    ``left`` or ``inner``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if fits_broadcast(rows):
-        wanted = table.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
-        return rows.join(F.broadcast(wanted), list(on), how)
+        wanted = table.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
+        # Few rows may still be wide, so adaptive execution decides by their measured size.
+        return rows.join(wanted, list(on), how)
 
     hot_keys = _hot_keys(rows, on, rows_per_salt)
     same_key = F.struct(*on).eqNullSafe(F.col("_hot_key"))

@@ -8,8 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -45,3 +49,42 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     path = new_folder(spark, purpose)
     rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one job with many steps, each dropped once it has served.
+
+    Leaving a ``with`` block drops every table that was not written with ``keep=True``. Only
+    folders that this object has written itself can be dropped.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+        self._written: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.drop(*self._written)
+
+    def table(self, rows: DataFrame, name: str, keep: bool = False) -> DataFrame:
+        """Compute the rows into Parquet and free the shuffle files that led to them."""
+        path = new_folder(self._spark, f"{self._purpose}-{name}")
+        before = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            self._spark.conf.set(_RELEASE_SHUFFLES, before)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        if not keep:
+            self._written[table] = path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that no later step reads."""
+        for table in tables:
+            file_system, location = locate(self._spark, self._written.pop(table))
+            file_system.delete(location, True)

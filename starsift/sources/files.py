@@ -7,26 +7,27 @@ from pyspark.sql import SparkSession
 _COMPLETE_MARKER = "_COMPLETE"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern names."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path or glob pattern names anything."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return bool(file_system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
@@ -38,7 +39,7 @@ def require(spark: SparkSession, path: str | None, what: str) -> None:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
-    file_system, marker = _locate(spark, f"{folder}/{_COMPLETE_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{_COMPLETE_MARKER}")
     file_system.create(marker, True).close()
 
 
