@@ -1 +1,58 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences, in five stages.
+
+Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
+but the last return the columns that they were given, extra ones included. Nulls, repeated rows and
+empty tables are treated as the operators in ``starsift.llm`` describe.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.llm import exact_dedup, jaccard, packing, pii, quality
+from starsift.llm.tokenizer_files import BYTE_LEVEL_VOCABULARY, vocabulary_path
+from starsift.plans.workspace import Scratch
+from starsift.sources.tables import named_table
+
+
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what a classifier learned from these documents rejects, and null or blank texts."""
+    return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of texts that differ at most in the case of A to Z, keep one row with the largest id."""
+    return exact_dedup.drop_exact_duplicates(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of texts linked by 80% of their five-word shingles, keep one row with the smallest id."""
+    return jaccard.drop_near_duplicates(docs)
+
+
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data, disguised or not, by marks. Every row stays."""
+    return pii.redact_personal_data(docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per piece of a document, with its token ids and its place in a sequence."""
+    return packing.pack_pieces(packing.cut_documents(docs, vocabulary_path(BYTE_LEVEL_VOCABULARY)))
+
+
+STAGES = [
+    ("quality_classifier", filter_quality),
+    ("exact_dedup", drop_copies),
+    ("ngram_jaccard_join", drop_near_copies),
+    ("pii", redact),
+    ("best_fit_packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, each reading the last one's Parquet files."""
+    docs = named_table(spark, sf_dir, "documents")
+    with Scratch(spark, "corpus") as scratch:
+        for name, stage in STAGES:
+            docs = scratch.table(stage(spark, docs, sf_dir), name, keep=name == STAGES[-1][0])
+    return docs

@@ -6,13 +6,14 @@ import string
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.llm.texts import SLICE_BYTES, slices
+from starsift.llm.texts import SLICE_BYTES, slice_ranges, slices
 from starsift.plans.sizing import estimated_bytes
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
@@ -83,6 +84,17 @@ def map_slices(
     return rows.mapInArrow(map_task, struct)
 
 
+def text_score(score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """A number for each text, computed a bounded slice at a time."""
+
+    @F.arrow_udf("double")
+    def score_texts(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([[], *(score(texts[rows]) for rows in slice_ranges(texts))]))
+
+    # Otherwise the optimizer copies the call into filters on its result and runs it twice.
+    return score_texts.asNondeterministic()(valid_text())
+
+
 def attach(rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Join wide rows to notes about some of them; both have ``key``, the notes each key once.
 

@@ -5,12 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import exact_dedup, jaccard, packing, pii
-from starsift.llm.documents import lowered_text
-from starsift.llm.tokenizer_files import vocabulary_path
+from starsift.llm import (
+    exact_dedup,
+    jaccard,
+    language_model,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sentence_pieces,
+    toxicity,
+)
+from starsift.llm.documents import in_fold, lowered_text
+from starsift.llm.piece_vocabulary import PieceVocabulary
+from starsift.llm.tokenizer_files import BYTE_LEVEL_VOCABULARY, PIECE_VOCABULARY, vocabulary_path
 from starsift.sources.tables import named_table
 
-BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether they decode to its text."""
+    vocabulary = PieceVocabulary.load(vocabulary_path(PIECE_VOCABULARY))
+    encoded = sentence_pieces.encode_documents(_documents(spark, data_dir), vocabulary)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +57,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_classes(_documents(spark, data_dir))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    vectors = named_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(vectors, NEIGHBOURS), queries, NEIGHBOURS)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     vocabulary = vocabulary_path(BYTE_LEVEL_VOCABULARY)
@@ -44,11 +71,41 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the documents."""
+    return language_model.score_language(_documents(spark, data_dir), held_out=in_fold(5, 1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of two thirds of the documents."""
+    docs, held_out = _documents(spark, data_dir), in_fold(3, 1)
+    labels = named_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: which of the texts equal to it stays, and the digest of its lowered text."""
     docs = _documents(spark, data_dir).withColumn("text_sha256", F.sha2(lowered_text(), 256))
     return exact_dedup.exact_duplicates(docs, carry=["text_sha256"])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much lies in repeated strings of 400 bytes, and the digest of the rest."""
+    return repeats.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and whether it is kept, learned from the texts without labels."""
+    docs = _documents(spark, data_dir)
+    return quality.score_quality(docs, quality.fit_quality_model(docs))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return named_table(spark, data_dir, "documents")

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Each text counts as this much longer, which bounds the rows of a slice as well.
 _BYTES_PER_ROW = 512
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BITMAP_BITS = 19
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
@@ -109,12 +110,24 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value among sorted keys, or -1."""
-    if not len(keys):
-        return np.full(wanted.shape, -1)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, places, -1)
+class SortedKeys:
+    """Finds 64-bit hashes among sorted keys. A bitmap turns most absent ones away unsearched."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys = keys
+        self._occupied = np.zeros(1 << _BITMAP_BITS, bool)
+        self._occupied[self._cells(keys)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are keys, and the places of those keys."""
+        maybe = np.flatnonzero(self._occupied[self._cells(hashes)])
+        places = np.minimum(self._keys.searchsorted(hashes[maybe]), len(self._keys) - 1)
+        found = self._keys[places] == hashes[maybe]
+        return maybe[found], places[found]
+
+    @staticmethod
+    def _cells(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - _BITMAP_BITS).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -152,18 +165,38 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def first_bytes(self, limit: int = 8) -> np.ndarray:
-        """Up to eight leading bytes of each word as one number."""
-        return self._read(self.starts, np.minimum(self.lengths, limit))
+    def first_bytes(self) -> np.ndarray:
+        """Up to eight leading bytes of each word as one little-endian number."""
+        return self._read(self.starts, np.minimum(self.lengths, 8))
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Each text's sum of a value per word."""
+        return run_sums(values, self.bounds)
+
+    def previous(self, values: np.ndarray) -> np.ndarray:
+        """The value of the word before each word, and 0 for a text's first word."""
+        shifted = np.roll(values, 1)
+        shifted[self.bounds[:-1][self.counts > 0]] = 0
+        return shifted
+
+    def seen_before(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether an earlier word of the same text has the same hash."""
+        bits = len(hashes).bit_length()
+        keys = (hashes + self.owners.view(np.uint64)) * ODD_MULTIPLIER >> bits << bits
+        keys = np.sort(keys | np.arange(len(keys), dtype=np.uint64))
+        later = keys[1:][(keys[1:] ^ keys[:-1]) >> bits == 0]
+        seen = np.zeros(len(keys), bool)
+        seen[later.view(np.int64) & (1 << bits) - 1] = True
+        return seen
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
-        hashes = mix(self.first_bytes()) + self.lengths.view(np.uint64) * _ODD_MULTIPLIER
+        hashes = mix(self.first_bytes()) + self.lengths.view(np.uint64) * ODD_MULTIPLIER
         longer = np.flatnonzero(self.lengths > 8)
         more = (self.lengths[longer] - 1) // 8
         word, skip = np.repeat(longer, more), 8 * places_within(more) + 8
         parts = self._read(self.starts[word] + skip, np.minimum(self.lengths[word] - skip, 8))
-        parts = mix(mix(parts) + skip.view(np.uint64) * _ODD_MULTIPLIER)
+        parts = mix(mix(parts) + skip.view(np.uint64) * ODD_MULTIPLIER)
         hashes[longer] += np.add.reduceat(parts, offsets_of(more)[:-1])
         return mix(hashes)
 
@@ -178,7 +211,7 @@ class Words:
         padded[np.arange(len(hashes)) + width * self.owners] = hashes
         shingles = np.zeros(len(padded) - width, np.uint64)
         for step in range(width):
-            shingles = shingles * _ODD_MULTIPLIER + padded[step : step - width]
+            shingles = shingles * ODD_MULTIPLIER + padded[step : step - width]
         shingles = shingles.view(np.int64)
         firsts = self.bounds[:-1] + width * np.arange(len(self.counts))
         sizes = np.maximum(self.counts - width + 1, self.counts > 0)

@@ -13,6 +13,8 @@ from starsift.llm.texts import flat_bytes, in_range, list_array, offsets_of, sli
 from starsift.llm.word_cache import WordCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
