@@ -63,6 +63,10 @@ class Similarity:
         """How many shingles of a set a linked set may lack."""
         return F.floor(size.cast("long") * (100 - self.percent) / 100).cast("int")
 
+    def slack_among_equals(self, size: Column) -> Column:
+        """How many shingles of a set a linked set of the same size may lack."""
+        return F.floor(size.cast("long") * (100 - self.percent) / (100 + self.percent)).cast("int")
+
     def reached(self, overlap: Column, total_size: Column) -> Column:
         """Whether two sets with this overlap and this sum of sizes link."""
         return (100 + self.percent) * overlap.cast("long") >= self.percent * total_size.cast("long")
@@ -199,7 +203,7 @@ def prefix_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
     chosen = (
         ordered.withColumn("spare", similarity.slack(F.col("size")) - private)
         .where(F.col("spare") >= 0)
-        .withColumn("matches", _cheapest_matches())
+        .withColumn("matches", _cheapest_matches(similarity))
     )
     prefix = F.slice(F.col("shared.shingle"), F.lit(1), F.col("spare") + F.col("matches"))
     kept = ["set_no", "size", "matches", "centrality", F.size("shared").alias("n_shared")]
@@ -209,14 +213,17 @@ def prefix_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
     )
 
 
-def _cheapest_matches() -> Column:
+def _cheapest_matches(similarity: Similarity) -> Column:
     """How many matches to require: a longer prefix meets more postings but verifies fewer sets.
 
-    A set that meets ``n`` postings has at most ``n / matches`` candidates.
+    A set that meets ``n`` postings has at most ``n / matches`` candidates. Most partners are about
+    as large as the set itself, so only the part of the prefix that they can match counts. That
+    keeps a set from lengthening its way into the shingles of a template that it is too far from.
     """
+    spare = similarity.slack_among_equals(F.col("size")) - F.col("size") + F.size("shared")
 
     def cost(matches: Column) -> Column:
-        prefix = F.slice(F.col("shared.holders"), F.lit(1), F.col("spare") + matches)
+        prefix = F.slice(F.col("shared.holders"), F.lit(1), F.greatest(spare + matches, F.lit(0)))
         met = F.aggregate(prefix, F.lit(0.0), lambda total, holders: total + holders - 1)
         verifying = F.col("size") / (SHINGLES_PER_MATCH_COST * matches)
         return F.struct((met * (1 + verifying)).alias("cost"), matches.alias("matches"))
