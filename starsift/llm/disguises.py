@@ -36,10 +36,10 @@ _OPEN, _CLOSE = r"[\[({<]", r"[\])}>]"
 _DOT = rf"(?: ?{_OPEN} ?(?:{DOT_WORDS}|point|\.) ?{_CLOSE} ?| (?:{DOT_WORDS}) )"
 _LABEL = r"[a-z0-9-]{1,63}+"
 
-# What a text must hold for any transducer to uncover something; the syntax suits RE2 as well.
+# A text without a digit or an at sign hides no identifier unless it matches this RE2 pattern.
 SIGNS_OF_DISGUISE = (
     rf"[^\x00-\x7F\xC0-\xFF]|(?i:{_OPEN} ?(?:{AT_WORDS}|{DOT_WORDS}|point|\.)| (?:{DOT_WORDS}) "
-    rf"|(?:{_SPELLED})[ ,.-]+(?:{_SPELLED})| (?:{AT_WORDS}) [a-z-]+\.[a-z])"
+    rf"|(?:{_SPELLED})[ ,.-]+(?:{_SPELLED}))"
 )
 
 
@@ -100,16 +100,15 @@ def _fold_character(character: str) -> str:
 
 
 def _fold_number_part(part: str) -> str:
-    if part.startswith(","):
-        return " "
-    return "+" if part.lower() == "plus " else _DIGIT_OF.get(part.lower(), part)
+    word = part.lower().rstrip(" ,-")
+    return "+" if word == "plus" else _DIGIT_OF.get(word, part)
 
 
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7F\xC0-\xFF぀-퟿]"), _fold_character)
 
 # A number word counts only next to another digit: alone, "one" and "un" are ordinary words.
 SPELLED_DIGITS = Transducer(
-    re.compile(rf"\bplus |\b(?:{_SPELLED})\b|(?<=[^\W\d]), ?", re.IGNORECASE),
+    re.compile(rf"\bplus |\b(?:{_SPELLED})\b(?:[ ,-]+(?=(?:{_SPELLED})\b))?", re.IGNORECASE),
     _fold_number_part,
     re.compile(rf"(?:\bplus )?{_NUMBER}(?:(?:{_DOT}|[ ,.()-]{{1,3}}){_NUMBER})++", re.IGNORECASE),
 )
@@ -119,7 +118,7 @@ SPELLED_DIGITS = Transducer(
 AT_SIGNS = Transducer(
     re.compile(
         rf" ?{_OPEN} ?(?:{AT_WORDS}|@) ?{_CLOSE} ?"
-        rf"| (?:{AT_WORDS}|@) (?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}[a-z])"
+        rf"| (?:{AT_WORDS}|@) (?!the |an? )(?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_DOT}[a-z])"
         rf"| (?:@|(?<=[a-z][0-9] )at|(?<=[a-z._][0-9]{{2}} )at) "
         rf"(?=(?:{_LABEL}\.){{1,5}}[a-z]{{2,24}}+(?![\w@]))",
         re.IGNORECASE,

@@ -155,7 +155,7 @@ def _variants(chunks: DataFrame, disputed: DataFrame) -> DataFrame:
     content = ["fingerprint", "chunk_no", "chunk"]
     contested = chunks.join(disputed, ["fingerprint", "chunk_no"], "left_semi")
     witnesses = contested.groupBy(*content).agg(F.min("key").alias("witness"))
-    agreeing = F.sort_array(F.collect_list(F.struct("chunk_no", "witness")))
+    agreeing = F.sort_array(F.collect_set(F.struct("chunk_no", "witness")))
     return (
         lookup(contested, witnesses, content)
         .groupBy("key")

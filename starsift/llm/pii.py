@@ -95,7 +95,8 @@ def _longest_first(span: tuple[int, int]) -> tuple[int, int]:
 
 def _worth_searching(texts: pa.Array) -> list[str | None]:
     """The texts, with None for those in which no rule can find anything."""
-    return pc.if_else(pc.match_substring_regex(texts, _WORTH_SEARCHING), texts, None).to_pylist()
+    worthwhile = pc.match_substring_regex(texts, _WORTH_SEARCHING).to_pylist()
+    return [text.as_py() if worth else None for text, worth in zip(texts, worthwhile)]
 
 
 def _redacted(text: str) -> str | None:

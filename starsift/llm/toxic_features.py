@@ -45,7 +45,23 @@ STAND_INS = (
 STEM_BYTES = (4, 5, 7)
 EVIDENCE_TIERS = (3.0, 7.0, 14.0, 28.0)
 NEAR_WORDS = 5
-N_FEATURES = 2 * len(EVIDENCE_TIERS) + 11
+
+# A hit is a word that the lexicon knows, and a tier counts the hits with that much evidence.
+FEATURE_NAMES = (
+    *(f"distinct_hits_from_{tier:g}" for tier in EVIDENCE_TIERS),
+    *(f"hit_density_from_{tier:g}" for tier in EVIDENCE_TIERS),
+    "total_evidence",
+    "seed_density",
+    "second_person_density",
+    "addressed_hits",
+    "second_person_proximity",
+    "obfuscation_rate",
+    "obfuscated_hits",
+    "capital_rate",
+    "exclamation_rate",
+    "punctuation_rate",
+    "log_words",
+)
 
 _UNMASK = bytes.maketrans(*STAND_INS)
 _IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
@@ -97,7 +113,7 @@ class Lexicon:
         )
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """One row of ``N_FEATURES`` numbers for each text; zeros for an empty one."""
+        """One row of ``FEATURE_NAMES`` for each text; zeros for an empty one."""
         spelling = Spelling.of(texts)
         words, owners = spelling.words, spelling.words.owners
         n_words = np.maximum(words.counts, 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.llm.calibrated_trees import CalibratedTrees
 from starsift.llm.documents import doc_id, map_slices, scan, text_score, valid_text
 from starsift.llm.texts import Words
-from starsift.llm.toxic_features import EVIDENCE_TIERS, N_FEATURES, Lexicon, Spelling
+from starsift.llm.toxic_features import EVIDENCE_TIERS, FEATURE_NAMES, Lexicon, Spelling
 from starsift.plans.matrices import from_matrix
 from starsift.plans.sizing import fetch
 from starsift.plans.workspace import Scratch
@@ -62,7 +62,7 @@ def fit_toxicity_model(
         overall = evidence.sum(axis=1)
         rows = _fetch_features(sample, [Lexicon(terms, overall - own) for own in evidence.T], n_rows)
 
-    features = np.array(rows["features"].to_pylist()).reshape(-1, N_FEATURES)
+    features = np.array(rows["features"].to_pylist()).reshape(-1, len(FEATURE_NAMES))
     trees = CalibratedTrees.fit(features, rows["toxic"].to_numpy(), rows["fold"].to_numpy(), FOLDS)
     return ToxicityModel(Lexicon(terms, overall), trees)
 
@@ -151,7 +151,7 @@ def _fetch_features(sample: DataFrame, lexicons: list[Lexicon], n_rows: int) ->
     """Each training row's features under the lexicon that has not seen its fold."""
 
     def featurize(batch: pa.RecordBatch) -> dict:
-        features = np.zeros((len(batch), N_FEATURES))
+        features = np.zeros((len(batch), len(FEATURE_NAMES)))
         for fold, lexicon in enumerate(lexicons):
             rows = np.flatnonzero(batch["fold"].to_numpy() == fold)
             features[rows] = lexicon.features(batch["text"].take(rows))
