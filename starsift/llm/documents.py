@@ -21,6 +21,7 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # The key filter never has more rows than this, of two numbers each, however many keys it holds.
 FILTER_WORDS = 1 << 20
 
+_SAMPLE_MARGIN = 4
 _SMALL_BYTES_PER_CORE = 4 << 20
 _SMALL_BYTES_PER_TASK = 256 << 10
 
@@ -95,6 +96,16 @@ def text_score(score: Callable[[pa.Array], np.ndarray]) -> Column:
     return score_texts.asNondeterministic()(valid_text())
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The at most ``size`` distinct rows with the smallest hashes of their key.
+
+    All but a few times that many are turned away where they lie, so the merge stays small.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    hopeful = rows.where(draw < _SAMPLE_MARGIN * size / max(rows.count(), 1))
+    return hopeful.distinct().orderBy(draw, *rows.columns).limit(size)
+
+
 def attach(rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Join wide rows to notes about some of them; both have ``key``, the notes each key once.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.documents import (
     KEY_TYPE,
+    bounded_sample,
     doc_id,
     map_slices,
     row_key,
@@ -129,10 +130,7 @@ def hashed_features(texts: pa.Array) -> np.ndarray:
 def _drawn(votes: DataFrame, labels: LabelModel, per_class: int) -> DataFrame:
     log_odds = sum(F.col("votes")[n] * weight for n, weight in enumerate(labels.weights.tolist()))
     rows = votes.select("key", F.xxhash64("key").alias("draw"), log_odds.alias("log_odds"))
-    good, bad = (
-        rows.where(side).distinct().orderBy("draw").limit(per_class)
-        for side in ("log_odds > 0", "log_odds < 0")
-    )
+    good, bad = (bounded_sample(rows.where(f"log_odds {side} 0"), "key", per_class) for side in "><")
     return good.union(bad)
 
 

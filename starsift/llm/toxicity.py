@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.calibrated_trees import CalibratedTrees
-from starsift.llm.documents import doc_id, map_slices, scan, text_score, valid_text
+from starsift.llm.documents import bounded_sample, doc_id, map_slices, scan, text_score, valid_text
 from starsift.llm.texts import Words
 from starsift.llm.toxic_features import EVIDENCE_TIERS, FEATURE_NAMES, Lexicon, Spelling
 from starsift.plans.matrices import from_matrix
@@ -85,14 +85,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
         families = [shingles[:1].sum() for shingles in Words.lowered(batch["text"]).shingle_sets(3)]
         return {"family": families, "toxic": batch["toxic"], "text": batch["text"]}
 
-    drawn = (
-        labels.select(doc_id(), F.col("toxic").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    usable = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
+    agreed = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = bounded_sample(agreed, "doc_id", max_rows)
     texts = (
         docs.select(doc_id(), "text")
         .join(F.broadcast(drawn), "doc_id")
