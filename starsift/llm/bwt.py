@@ -59,7 +59,7 @@ class CollectionIndex:
             return cls(*map(np.concatenate, zip(*source.blocks())), lengths)
 
     def longest_matches(self) -> np.ndarray:
-        """For each string and offset, the longest prefix of that suffix that starts elsewhere too."""
+        """Per string and offset: the longest prefix of that suffix that also starts elsewhere."""
         one_longer = np.empty(len(self.bwt), np.int64)
         one_longer[np.argsort(self.bwt, kind="stable")] = np.arange(len(self.bwt))
         shared = np.maximum(self.lcp, np.append(self.lcp[1:], 0))
@@ -161,7 +161,8 @@ class _Scan:
         self._ranks[numbers] = self._forgotten[own] + slots - bounds[own]
         for side, has_one in ((-1, slots > bounds[own]), (1, slots + 1 < bounds[own + 1])):
             between = np.column_stack([places[has_one], order[slots[has_one] + side]][::side]) + 1
-            self._common[side][numbers[has_one]] = np.minimum.reduceat(lcp, between.ravel())[::2] + 1
+            least = np.minimum.reduceat(lcp, between.ravel())[::2]
+            self._common[side][numbers[has_one]] = least + 1
 
         counts = np.diff(bounds)
         lasts = np.sort(order[bounds[1:][counts > 0] - 1])
@@ -178,4 +179,5 @@ class _Scan:
         places = (np.cumsum(counts) - counts)[own] + self._ranks
         going_on = np.flatnonzero(own != END)
         order = going_on[np.argsort(places[going_on])]
-        return _Insertions(strings[order], places[order], *(self._common[s][order] for s in (-1, 1)))
+        with_previous, with_next = self._common[-1][order], self._common[1][order]
+        return _Insertions(strings[order], places[order], with_previous, with_next)

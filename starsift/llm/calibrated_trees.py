@@ -35,7 +35,8 @@ class BoostedTrees:
         margins, trees = np.full(len(rows), bias), []
         for _ in range(TREES):
             predicted = 1 / (1 + np.exp(-margins))
-            features, cuts, leaves, reached = _grow(bins, labels - predicted, predicted - predicted**2)
+            residuals, curvatures = labels - predicted, predicted * (1 - predicted)
+            features, cuts, leaves, reached = _grow(bins, residuals, curvatures)
             trees.append((features, edges[features, cuts], leaves))
             margins += leaves[reached]
         return cls(*map(np.array, zip(*trees)), bias)
@@ -107,7 +108,9 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
     return np.append(cuts, np.full(BINS - len(cuts), np.inf))
 
 
-def _grow(bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, ...]:
+def _grow(
+    bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """One tree: its features, cut bins and leaf values, and the leaf that each row reaches."""
     (n_rows, width), features, cuts = bins.shape, [], []
     cells, nodes = bins + BINS * np.arange(width), np.zeros(n_rows, int)
@@ -123,7 +126,7 @@ def _grow(bins: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray) -> tu
         nodes = 2 * nodes + (bins[np.arange(n_rows), feature[nodes]] > cut[nodes])
         features.append(feature)
         cuts.append(cut)
-    pull, resistance = (np.bincount(nodes, amount, 1 << DEPTH) for amount in (residuals, curvatures))
+    pull, resistance = (np.bincount(nodes, part, 1 << DEPTH) for part in (residuals, curvatures))
     leaves = LEARNING_RATE * pull / (resistance + LEAF_PENALTY)
     return np.concatenate(features), np.concatenate(cuts), leaves, nodes
 

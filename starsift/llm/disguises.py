@@ -85,8 +85,8 @@ class Transducer:
     def _matches(self, text: str) -> list[re.Match[str]]:
         if self.within is None:
             return list(self.pattern.finditer(text))
-        regions = self.within.finditer(text)
-        return [match for region in regions for match in self.pattern.finditer(text, *region.span())]
+        regions = (region.span() for region in self.within.finditer(text))
+        return [match for region in regions for match in self.pattern.finditer(text, *region)]
 
 
 def _fold_character(character: str) -> str:

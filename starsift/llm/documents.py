@@ -141,7 +141,7 @@ def _raw_text() -> Column:
 
 
 def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The rows whose key may be among the keys (``left_semi``), or surely is not (``left_anti``)."""
+    """The rows that may have one of the keys (``left_semi``), or surely do not (``left_anti``)."""
     word = F.pmod(F.xxhash64("key"), F.lit(FILTER_WORDS))
     bit = "shiftleft(1L, int(shiftright(xxhash64(key), {}) & 63))"
     bits = F.expr(" | ".join(bit.format(shift) for shift in (32, 40, 48)))

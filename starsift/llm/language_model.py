@@ -140,7 +140,8 @@ class Vocabulary:
             ranks = np.full(len(words), len(self.words))
             ranks[present[present >= 0]] = np.flatnonzero(present >= 0)
             is_held, counts = ranks < len(self.words), np.append(self.counts, 0)[ranks]
-            classes = np.where(is_held & (ranks < EMBEDDED_WORDS), _ENDINGS + ranks, _endings(words))
+            is_embedded = is_held & (ranks < EMBEDDED_WORDS)
+            classes = np.where(is_embedded, _ENDINGS + ranks, _endings(words))
             others = np.flatnonzero(~is_held[uses])
             return {
                 "doc_id": batch["doc_id"],
@@ -250,7 +251,7 @@ def _scored(
         return {name: batch[name] for name in passed} | {"n_tokens": np.diff(bounds), "gain": gain}
 
     schema = f"{encoded.select(passed).schema.toDDL()}, n_tokens bigint, gain double"
-    rows = map_slices(encoded.select(*passed, "classes"), score, schema, "classes", _CLASS_SLICE_BYTES)
+    rows = map_slices(encoded.drop("other_words"), score, schema, "classes", _CLASS_SLICE_BYTES)
     other_words = encoded.select("row_no", F.explode("other_words").alias("word"))
     others = (
         lookup(other_words, counts.select("word", "count"), ["word"])

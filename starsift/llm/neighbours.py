@@ -130,13 +130,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _nodes(usable: DataFrame, n_shards: int, max_results: int, degree: int) -> DataFrame:
     """The distinct vectors, numbered in random order within shards, with random neighbours."""
-    shard = Window.partitionBy("shard")
+    shard, copies = Window.partitionBy("shard"), Window.partitionBy("vector").orderBy("vec_id")
     random_nodes = F.transform(
         F.sequence(F.lit(1), F.lit(degree)),
         lambda draw: F.pmod(F.xxhash64("node", draw), F.col("size")).cast("int"),
     )
     return (
-        usable.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id")))
+        usable.withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= max_results + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
@@ -210,7 +210,8 @@ def _nearest(
                 else:
                     nodes = greedy_search(vectors, graph, asked, max(beam, k + 1))[:, :width]
                 scores = (vectors[nodes] * asked[:, None]).sum(axis=2)
-                found.append(_best(walkers["query_id"].to_numpy(), ids.take(nodes.ravel()), scores, k))
+                query_ids = walkers["query_id"].to_numpy()
+                found.append(_best(query_ids, ids.take(nodes.ravel()), scores, k))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int").alias("block")

@@ -72,7 +72,9 @@ class PieceVocabulary:
         inner_pairs = {a + b for piece in pieces for a, b in pairwise(piece)}
         scores[model.unk_id()] = scores[is_text].min() - 10
 
-        surfaces = [name.replace(SPACE, " ").encode() * text for name, text in zip(names, is_text.tolist())]
+        surfaces = [name.replace(SPACE, " ").encode() for name in names]
+        for id_ in np.flatnonzero(~is_text):
+            surfaces[id_] = b""
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
         byte_ids = None
         if is_byte.any():

@@ -58,7 +58,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         parts = (_worth_searching(texts[rows]) for rows in slice_ranges(texts))
-        changed = [pa.array([text and _redacted(text) for text in part], "string") for part in parts]
+        changed = ([text and _redacted(text) for text in part] for part in parts)
         return pa.chunked_array(changed, "string").combine_chunks()
 
     # Unchanged texts come back as null, which spares sending them.
@@ -153,7 +153,7 @@ def _matches(text: str, rules: tuple[Rule, ...]) -> Iterator[tuple[str, int, int
 
 
 def _addresses(text: str) -> Iterator[tuple[str, int, int]]:
-    """Find each host and walk back over the account name, which is linear however long a word is."""
+    """Find each host and walk back over the account name, in time linear in the text."""
     earliest = 0
     for host in _MAIL_HOST.finditer(text):
         start = earliest + len(text[earliest : host.start()].rstrip(_ACCOUNT_CHARACTERS))

@@ -130,8 +130,8 @@ def hashed_features(texts: pa.Array) -> np.ndarray:
 def _drawn(votes: DataFrame, labels: LabelModel, per_class: int) -> DataFrame:
     log_odds = sum(F.col("votes")[n] * weight for n, weight in enumerate(labels.weights.tolist()))
     rows = votes.select("key", F.xxhash64("key").alias("draw"), log_odds.alias("log_odds"))
-    good, bad = (bounded_sample(rows.where(f"log_odds {side} 0"), "key", per_class) for side in "><")
-    return good.union(bad)
+    good, bad = rows.where(F.col("log_odds") > 0), rows.where(F.col("log_odds") < 0)
+    return bounded_sample(good, "key", per_class).union(bounded_sample(bad, "key", per_class))
 
 
 def _fit_scorer(features: np.ndarray, posteriors: np.ndarray) -> np.ndarray:

@@ -183,8 +183,7 @@ class _Search:
             .agg(F.collect_list(F.struct("start", "length", *facts)).alias("wanted"))
         )
         excerpts = F.transform(
-            "wanted",
-            lambda piece: piece.withField("text", F.substring("text", piece.start + 1, piece.length)),
+            "wanted", lambda at: at.withField("text", F.substring("text", at.start + 1, at.length))
         )
         return (
             attach(texts, scratch.table(wanted, "wanted"))

@@ -94,8 +94,8 @@ class PieceEncoder:
         data, offsets = flat_bytes(words)
         is_first_byte = data & 0xC0 != 0x80
         first_bytes = np.flatnonzero(is_first_byte)
-        characters, word_starts = code_points(data.tobytes().decode()), first_bytes.searchsorted(offsets)
-        pieces = self._segmenter.pieces_ending(characters, word_starts)
+        word_starts = first_bytes.searchsorted(offsets)
+        pieces = self._segmenter.pieces_ending(code_points(data.tobytes().decode()), word_starts)
 
         ids, unknown = np.full(len(data), -1, np.int32), pieces == self._vocabulary.unknown_id
         ids[first_bytes] = pieces

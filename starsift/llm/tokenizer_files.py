@@ -64,7 +64,8 @@ class TextEncoder:
         words = words.cast(pa.string())
         parts = (words[rows].to_pylist() for rows in slice_ranges(words))
         ids = np.concatenate([self._encode(part, is_pretokenized=True) for part in parts])
-        return list_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(flat_bytes(words)[1]))
+        _, offsets = flat_bytes(words)
+        return list_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:

@@ -60,7 +60,8 @@ def fit_toxicity_model(
         sample = sample.repartition(1 + n_rows // _ROWS_PER_TASK)
         terms, evidence = _term_evidence(sample, (n_toxic + 0.5) / (n_rows + 1))
         overall = evidence.sum(axis=1)
-        rows = _fetch_features(sample, [Lexicon(terms, overall - own) for own in evidence.T], n_rows)
+        without_each_fold = [Lexicon(terms, overall - own) for own in evidence.T]
+        rows = _fetch_features(sample, without_each_fold, n_rows)
 
     features = np.array(rows["features"].to_pylist()).reshape(-1, len(FEATURE_NAMES))
     trees = CalibratedTrees.fit(features, rows["toxic"].to_numpy(), rows["fold"].to_numpy(), FOLDS)

@@ -98,7 +98,8 @@ class Segmenter:
         deadline = np.full(len(left), np.iinfo(np.int64).max)
         while len(pair):
             joint = vocabulary.hashes[left] * self._shifts[right] + vocabulary.hashes[right]
-            across, left_is_later = vocabulary.ids_of(joint), merges.times[left] > merges.times[right]
+            across = vocabulary.ids_of(joint)
+            left_is_later = merges.times[left] > merges.times[right]
             later = np.where(left_is_later, left, right)
             made = merges.times[later]
             early = moment(across, np.maximum(made, merges.ranks[across])) < deadline

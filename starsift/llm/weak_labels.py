@@ -138,7 +138,8 @@ class LabelModel:
         for _ in range(_MAX_ROUNDS):
             good = counts * model.posteriors(patterns)
             right = good @ (patterns == GOOD) + (counts - good) @ (patterns == BAD)
-            before, model = model, cls(np.maximum((right + _PRIOR_ACCURACY * _PRIOR_VOTES) / cast, 0.5))
+            right += _PRIOR_ACCURACY * _PRIOR_VOTES
+            before, model = model, cls(np.maximum(right / cast, 0.5))
             if np.abs(model.accuracies - before.accuracies).max() < 1e-9:
                 break
         return model

@@ -27,7 +27,9 @@ class WordCache:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray) -> pa.ListArray:
+    def encode(
+        self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
+    ) -> pa.ListArray:
         """The ids of each text. Words start at the marked bytes and wherever a text starts."""
         is_cut = np.append(word_starts, True)
         is_cut[offsets] = True

@@ -38,7 +38,8 @@ def test_odd_rows_case_and_a_hot_group(spark):
 
 
 def test_colliding_fingerprints_are_told_apart_by_their_chunks(spark):
-    rows = [(n, f"{n % 40:06b}".replace("1", "aA"[n % 3 == 0])) for n in range(90)] + [(7, "000aaa")]
+    rows = [(n, f"{n % 40:06b}".replace("1", "aA"[n % 3 == 0])) for n in range(90)]
+    rows.append(rows[7])
     found = exact_duplicates(documents(spark, rows), chunk_bytes=2, modulus=3).collect()
     assert in_any_order(found) == in_any_order(by_whole_text(rows))
 

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, read_pandas
 
 def by_counting(rows, is_held_out):
     texts = [[*(text or "").encode().lower().split(), "end"] for _, text in rows]
-    counts = Counter(t for (doc_id, _), own in zip(rows, texts) if not is_held_out(doc_id) for t in own)
+    training = (own for (doc_id, _), own in zip(rows, texts) if not is_held_out(doc_id))
+    counts = Counter(token for own in training for token in own)
     n_tokens = counts.total()
     total = n_tokens + 0.5 * (len(counts) + 1)
     for (doc_id, _), own in zip(rows, texts):

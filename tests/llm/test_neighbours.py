@@ -59,10 +59,10 @@ def test_the_beam_widens_until_the_measured_recall_is_reached(cloud):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_unusable_vectors_ties_and_fewer_candidates_than_asked_for(spark):
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (1, [0.0, 2.0])]
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0])]
     rows += [(4, None), (5, []), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [1.0, math.nan])]
-    rows += [(9, [math.inf, 1.0]), (None, [1.0, 0.0]), (10, [1.0, 0.0, 0.0])]
-    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' vector", "'x' shard", "'x' ids")
+    rows += [(9, [math.inf, 1.0]), (None, [1.0, 0.0]), (10, [1.0, 0.0, 0.0]), (1, [0.0, 2.0])]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 vector", "0 shard", "0 ids")
     found = search(build_index(table, 5, shard_nodes=2), table.where("vec_id IN (0, 4, 6, 10)"), 5)
     assert tuples(found.drop("recall")) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0)]
 

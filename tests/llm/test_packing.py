@@ -69,9 +69,9 @@ def test_cached_words_get_the_ids_of_the_whole_text(name):
 def test_odd_rows_and_exact_fits_end_up_whole_in_their_sequences(spark):
     rows = [*odd_rows(), *((n, " a" * n) for n in (1022, 1023, 1024, 2047, 2048))]
     pieces = cut_documents(documents(spark, rows), vocabulary_path(BYTE_LEVEL_VOCABULARY))
-    packed = pack_pieces(pieces.selectExpr("*", "'old' AS offset"), open_bins=4, pieces_per_packer=99)
+    packed = pack_pieces(pieces.selectExpr("*", "-1 AS offset"), open_bins=4, pieces_per_packer=99)
     found = packed.collect()
-    assert in_any_order((*r[:4], bytes(r.ids)) for r in found) == in_any_order(expected_pieces(rows))
+    assert in_any_order(row[:5] for row in found) == in_any_order(expected_pieces(rows))
     assert_gapless(packed.toPandas())
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in found)

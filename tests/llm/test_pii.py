@@ -20,6 +20,8 @@ PLAIN_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+TRICKY_PARTS = [*"@@..+-_ (aé😀0²", "b.c", "255", "256", "1.2", "4111 1111", "1111"]
+
 DISGUISED = [
     ("email", "jo [at] example [dot] org"),
     ("email", "jo dot lee AT mail dot example DOT com"),
@@ -64,7 +66,7 @@ def plain_spans(text):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*"@@..+-_ (aé😀0²", "b.c", "255", "256", "1.2", "4111 1111", "1111"])))
+@given(st.lists(st.sampled_from(TRICKY_PARTS)))
 def test_base_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     assert [span[:3] for span in text_spans(text) if span.base] == plain_spans(text)

@@ -40,7 +40,10 @@ def assert_exact(spark, rows, size, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=14), min_size=1, max_size=6), st.integers(1, 40))
+@given(
+    strings=st.lists(st.lists(st.integers(1, 3), max_size=14), min_size=1, max_size=6),
+    block_entries=st.integers(1, 40),
+)
 def test_the_index_is_that_of_the_sorted_suffixes(strings, block_entries):
     index = CollectionIndex.build([np.uint8(s) for s in strings], io.BytesIO, block_entries)
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))

@@ -36,7 +36,7 @@ def made_up_unigram_model():
         return bytes([0x0A, len(fields) + 2]) + fields + bytes([0x18, kind])
 
     draw = random.Random(0)
-    longer = [a + "".join(b) for a in SPACE + "abc" for n in (1, 2, 3) for b in product("abc", repeat=n)]
+    longer = ["".join(piece) for n in (1, 2, 3) for piece in product(SPACE + "abc", *["abc"] * n)]
     pieces = [SPACE, *"abc", *draw.sample(longer, 70)]
     return entry("<unk>", 0, 2) + b"".join(entry(p, -draw.randint(8, 64) / 8, 1) for p in pieces)
 
@@ -53,7 +53,7 @@ def test_a_unigram_model_gets_its_likeliest_segmentation(tmp_path):
 def test_a_bpe_model_gets_the_ids_of_its_merges_also_with_a_full_cache(vocabulary, monkeypatch):
     monkeypatch.setattr(word_cache, "MAX_CACHE_BYTES", 300_000)
     model, draw, encoder = library(vocabulary), random.Random(2), PieceEncoder(vocabulary)
-    pieces = [piece.replace(SPACE, " ") for piece in model.id_to_piece(list(range(259, len(model))))]
+    pieces = [model.id_to_piece(id_).replace(SPACE, " ") for id_ in range(259, len(model))]
     runs = [unit * n + end for unit in " a-=.*0" for n in range(50) for end in ("", "the")]
     for choice in (pieces[:300], pieces[:3000], pieces):
         texts = runs + ["".join(draw.choices(choice, k=1 + n % 6)) for n in range(5000)]

@@ -18,7 +18,7 @@ def test_features_see_through_stand_ins_and_measure_who_is_addressed():
     texts = pa.array(["YOU “1d!ot”, such $cum?!", "", "you", "Trash day"])
     features = Lexicon(np.zeros(0, np.uint64), np.zeros(0)).features(texts)
     rude, empty, _, plain = (dict(zip(FEATURE_NAMES, row)) for row in features)
-    assert (rude["seed_density"], rude["obfuscation_rate"], rude["obfuscated_hits"]) == (0.5, 0.5, 2)
+    assert rude["seed_density"] == rude["obfuscation_rate"] == 0.5 and rude["obfuscated_hits"] == 2
     assert (rude["second_person_density"], rude["addressed_hits"]) == (0.25, 2)
     assert rude["second_person_proximity"] == (1 / 2 + 1 / 4) / 2
     assert (rude["capital_rate"], rude["exclamation_rate"]) == (3 / 28, 3 / 28)
@@ -41,7 +41,8 @@ def test_calibration_pools_violations_and_ties():
 @pytest.mark.usefixtures("as_if_large")
 def test_new_forms_of_a_learned_stem_are_caught_and_odd_rows_are_left_alone(spark):
     def text(n):
-        return prose(n, 60) + (f" Zorbag{'xyz'[n % 3]} zorbag{'q' * (n % 7)}." if n % 4 == 0 else "")
+        insult = f" Zorbag{'xyz'[n % 3]} zorbag{'q' * (n % 7)}."
+        return prose(n, 60) + (insult if n % 4 == 0 else "")
 
     labels = [(n, int(n % 4 == 0)) for n in range(200)]
     labels += [(0, 0), (1, None), (2, 7), (None, 1), (999, 1), (-1, 0), (-3, 0), (-5, 0), (-7, 0)]
