@@ -9,13 +9,23 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from starsift.llm.texts import flat_bytes, in_range, list_array, offsets_of, slice_ranges
+from starsift.llm.texts import (
+    binary_array,
+    flat_bytes,
+    in_range,
+    is_space,
+    list_array,
+    lower_ascii,
+    offsets_of,
+)
 from starsift.llm.word_cache import WordCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+_WORDS_PER_CALL = 2048
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names.
@@ -50,21 +60,21 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids for each text."""
         if self._cache is None:
-            ids = [self._encode(text, is_pretokenized=False) for text in texts.to_pylist()]
-            return pa.array(ids, pa.list_(pa.int32()))
+            return pa.array(map(self._encode, texts.to_pylist()), pa.list_(pa.int32()))
         data, offsets = flat_bytes(texts)
         return self._cache.encode(data, offsets, _word_starts(data))
 
-    def _encode(self, text: str | list[str], is_pretokenized: bool) -> np.ndarray:
-        encoding = self._tokenizer.encode(text, None, is_pretokenized, add_special_tokens=False)
+    def _encode(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words in one call, then part the ids by the bytes that they stand for."""
-        words = words.cast(pa.string())
-        parts = (words[rows].to_pylist() for rows in slice_ranges(words))
-        ids = np.concatenate([self._encode(part, is_pretokenized=True) for part in parts])
-        _, offsets = flat_bytes(words)
+        """Encode runs of words that stay apart when joined, and part the ids by their bytes."""
+        data, offsets = flat_bytes(words)
+        new_run = ~np.append(_word_starts(data), False)[offsets]
+        new_run[::_WORDS_PER_CALL] = True
+        runs = binary_array(data, offsets[new_run]).cast(pa.string()).to_pylist()
+        ids = np.concatenate(list(map(self._encode, runs)))
         return list_array(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
 
 
@@ -83,10 +93,15 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The spaces after a visible character, where a byte-level tokenizer always splits."""
+    """Places where a byte-level tokenizer always splits.
+
+    They are white space after a visible character, and any other ASCII byte after an ASCII letter.
+    """
     after_visible = np.zeros(len(data), bool)
     after_visible[1:] = in_range(data[:-1], "!", "~")
     # No white space has any of these lead bytes of two and of three UTF-8 bytes.
     after_visible[2:] |= in_range(data[:-2], "\xc3", "\xdf")
     after_visible[3:] |= in_range(data[:-3], "\xe4", "\xef")
-    return after_visible & (data == ord(" "))
+    starts, letters = after_visible & is_space(data), in_range(lower_ascii(data), "a", "z")
+    starts[1:] |= letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
+    return starts
