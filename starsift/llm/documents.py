@@ -124,16 +124,12 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Rows without a verdict all stay. Of the rows that share a kept key, one does.
     """
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    judged = _filtered(rows, verdicts, "left_semi").join(
-        verdicts.hint("shuffle_hash"), "key", "left"
-    )
-    staying = [
-        _filtered(rows, verdicts, "left_anti"),
-        judged.where(F.col("kept").isNull()),
-        judged.where("kept").dropDuplicates(["key"]),
-    ]
-    first, second, third = (part.select("row.*") for part in staying)
-    return first.union(second).union(third)
+    keepers = verdicts.where("kept")
+    untouched = _filtered(rows, verdicts, "left_anti")
+    falsely_suspected = _filtered(rows, verdicts, "left_semi").join(verdicts, "key", "left_anti")
+    once_each = _filtered(rows, keepers, "left_semi").dropDuplicates(["key"])
+    kept = once_each.join(keepers, "key", "left_semi")
+    return untouched.union(falsely_suspected).union(kept).select("row.*")
 
 
 def _raw_text() -> Column:
