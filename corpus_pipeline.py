@@ -8,6 +8,7 @@ empty tables are treated as the operators in ``starsift.llm`` describe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.llm import exact_dedup, jaccard, packing, pii, quality
 from starsift.llm.tokenizer_files import BYTE_LEVEL_VOCABULARY, vocabulary_path
@@ -36,8 +37,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
-    return packing.pack_pieces(packing.cut_documents(docs, vocabulary_path(BYTE_LEVEL_VOCABULARY)))
+    """Per piece of a document: its token ids, their checksum and its place in a sequence."""
+    pieces = packing.cut_documents(docs, vocabulary_path(BYTE_LEVEL_VOCABULARY))
+    return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -1,8 +1,8 @@
 """Packing documents into training sequences by bounded-space online best fit.
 
-Only documents longer than a sequence are cut. The pieces are dealt evenly over many packers, and
-each packer places a piece as it arrives, remembering nothing but the free space of a fixed number
-of open sequences.
+Only documents longer than a sequence are cut. A full piece is a sequence as it lies. The others are
+dealt evenly over many packers, and each packer places a piece as it arrives, remembering nothing
+but the free space of a fixed number of open sequences.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from starsift.functions.sql_text import identifier
 from starsift.llm.documents import doc_id, scan, valid_text
 from starsift.llm.texts import binary_array, offsets_of, places_within, slices
 from starsift.llm.tokenizer_files import TextEncoder
@@ -30,7 +30,6 @@ OPEN_BINS = 8192
 PIECES_PER_PACKER = 1 << 16
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PLACE_COLUMNS = ("sequence_id", "offset")
 
 
 class BestFit:
@@ -108,8 +107,12 @@ def pack_pieces(
     a hash of the row, and a packer that is run again repeats itself. Columns that already have
     the two new names are replaced.
     """
-    pieces = materialize(pieces.drop(*_PLACE_COLUMNS), "pieces")
-    n_pieces = max(pieces.count(), 1)
+    # Sequences of one full piece have even numbers and those of the packers odd ones.
+    alone = {"sequence_id": 2 * F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    stored = materialize(pieces.drop(*alone).withColumns(alone), "pieces")
+    is_full = F.col("length").eqNullSafe(capacity)
+    loose = stored.where(~is_full).drop(*alone)
+    n_pieces = max(loose.count(), 1)
     packers = math.ceil(n_pieces / pieces_per_packer)
     waves = math.ceil(n_pieces / packers / open_bins)
 
@@ -118,16 +121,16 @@ def pack_pieces(
         for batch in batches:
             places = [packer.place(length) for length in batch["length"].to_pylist()]
             bins, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            batch = batch.append_column("sequence_id", pa.array(bins * packers + packer_no))
-            yield batch.append_column("offset", pa.array(offsets))
+            numbers = 2 * (bins * packers + packer_no) + 1
+            yield pa.record_batch([*batch.columns, pa.array(numbers), pa.array(offsets)], names)
 
-    row_hash = F.xxhash64(*pieces.columns)
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return (
-        pieces.repartition(packers)
+    names, row_hash = stored.columns, F.xxhash64(*map(identifier, loose.columns))
+    packed = (
+        loose.repartition(packers)
         .sortWithinPartitions(F.pmod(row_hash, F.lit(waves)), F.desc("length"), row_hash)
-        .mapInArrow(pack_task, schema)
+        .mapInArrow(pack_task, stored.schema)
     )
+    return stored.where(is_full).union(packed)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
