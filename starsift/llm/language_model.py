@@ -49,7 +49,8 @@ TOKENS_PER_SHARD = 1_500_000
 _ENDINGS = 1 << ENDING_BITS
 # Classes are the endings and then the embedded words, of which the end token is the first.
 _END_CLASS = _ENDINGS
-_FAN_IN = 32
+_FAN_IN = 8
+_LEVELS_PER_DOUBLING = 8
 _WORD_SLICE_BYTES = 3 << 20
 _CLASS_SLICE_BYTES = 1 << 17
 _SHARD_SCHEMA = "shard bigint, tokens bigint, state binary"
@@ -105,8 +106,15 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame, held_words: int) -> Vocabulary:
         """Read at most ``held_words`` words of bounded length, and totals over all words."""
+        is_short = F.length("word") <= MAX_HELD_WORD_BYTES
+        level = F.when(is_short, F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))).otherwise(-1)
+        census = counts.groupBy(level.alias("level"), "ending").agg(F.sum("count"), F.count("*"))
+        census = fetch(census, 64 * _LEVELS_PER_DOUBLING * _ENDINGS, "levels of frequency")
+        levels, endings, tokens, distinct = (c.to_numpy()[::-1] for c in census.sort_by("level"))
+        # Only the levels that the held words reach down to are sorted.
+        lowest = levels[np.cumsum(distinct) >= held_words].max(initial=0)
         held = (
-            counts.where(F.length("word") <= MAX_HELD_WORD_BYTES)
+            counts.where((level >= int(lowest)) | (F.length("word") == 0))
             .orderBy(F.length("word") > 0, F.desc("count"), "word")
             .limit(held_words)
             .toArrow()
@@ -115,8 +123,6 @@ class Vocabulary:
             held = pa.table({"word": [b""], "count": [0]})
         words, uses = held["word"].combine_chunks().cast(pa.binary()), held["count"].to_numpy()
 
-        by_ending = counts.groupBy("ending").agg(F.sum("count"), F.count("*"))
-        endings, tokens, distinct = (c.to_numpy() for c in fetch(by_ending, _ENDINGS, "endings"))
         own = np.where(uses > 0, uses + SMOOTHING, 0)[:EMBEDDED_WORDS]
         shared = SMOOTHING + np.bincount(endings, tokens + SMOOTHING * distinct, _ENDINGS)
         shared -= np.bincount(_endings(words[:EMBEDDED_WORDS]), own, _ENDINGS)
