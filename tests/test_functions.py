@@ -1,6 +1,7 @@
 """Column expressions on hand-written values. The malformed texts are made up for the tests."""
 
 import json
+import time
 import math
 import sys
 import unicodedata
@@ -102,6 +103,8 @@ NOT_ONE_OBJECT = [
     *('[{"a":1}]', '"{}"', "null", "7", "", " ", None),
     *("{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"other":"\\x"}'),
     *('{"a":"x","m":{"k":tru},"b":1}', '{"m":3,"other":[1,}', '{"a":"cut'),
+    *('{"a":"x"},null]}', '{"a":"x"},null],"z":[1', '{"a":1}],"items":[{"b":2}'),
+    *('{"a":1},{"a":1}]}', '{}],"items":[{"a":"","seal":""},{"a":2}'),
 ]
 
 
@@ -114,6 +117,14 @@ def test_only_one_standard_json_object_is_a_map(spark):
     check(spark, parse_map, [*cases, *dict.fromkeys(NOT_ONE_OBJECT).items()])
 
 
+def test_a_repeated_key_among_very_many_takes_no_quadratic_time(spark):
+    members = {f"key {number}": "first" for number in range(60_000)}
+    text = json.dumps(members)[:-1] + ', "key 7": "last"}'
+    started = time.monotonic()
+    assert evaluate(spark, parse_map, [text]) == [members | {"key 7": "last"}]
+    assert time.monotonic() - started < 20
+
+
 def test_a_record_survives_a_map_field_of_another_type(spark):
     cases = [
         ('{"a":"x","m":{"k":1,"k":2},"A":0}', ("x", {"k": "2"})),
