@@ -24,6 +24,7 @@ from starsift.schema import KEY, LABEL, LOGISTIC
 CONFUSION = ("tp", "fp", "fn", "tn")
 RATES = ("accuracy", "precision", "recall", "f1")
 
+_TASKS_PER_SKETCH = 512
 _CLASS_ROWS = ("negatives", "positives")
 
 
@@ -113,29 +114,30 @@ def full_metrics(
 def estimate_auc(scored: DataFrame, groups: Sequence[str], max_error: float = 0.002) -> DataFrame:
     """Per group: the class sizes and an ``auc_estimate``, without shuffling any scores.
 
-    Each class is replaced by evenly spaced quantiles from a sketch. That moves each class's
-    distribution function, and with it the area, by well under half of ``max_error``, however
-    tied or bunched the scores are.
+    In each group of input tasks, each class is replaced by evenly spaced quantiles from a sketch.
+    That moves each class's distribution function, and with it the area, by well under half of
+    ``max_error``, however tied or bunched the scores are.
     """
     points = round(2 / max_error)
     shares = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
-    sketches = scored.groupBy(*groups, LABEL).agg(
+    branched = scored.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SKETCH))
+    sketches = branched.groupBy(*groups, LABEL, "branch").agg(
         F.count("*").alias("n"),
         F.expr(f"approx_percentile(p, array({shares}), {10 * points}) AS quantiles"),
     )
-    is_positive = F.col(LABEL) == 1
-    # Mann-Whitney: a positive's mid-rank counts the points below it, ties as half.
-    ascending = Window.partitionBy(*groups).orderBy("p")
-    mid_rank = (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
-    area = (F.sum(F.when(is_positive, F.col("mid_rank"))) - points * (points + 1) / 2) / points**2
+    # A point stands for n / points rows. Mann-Whitney counts those below a positive, ties as half.
+    positives, negatives = (F.col("n") * (F.col(LABEL) == label).cast("int") for label in (1, 0))
+    up_to = F.sum(negatives).over(Window.partitionBy(*groups).orderBy("p"))
+    tied = F.sum(negatives).over(Window.partitionBy(*groups, "p"))
+    all_pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
         sketches.select(*groups, LABEL, "n", F.explode("quantiles").alias("p"))
-        .withColumn("mid_rank", mid_rank)
+        .withColumn("ordered_pairs", positives * (up_to - tied / 2))
         .groupBy(*groups)
         .agg(
-            F.max(F.when(is_positive, F.col("n")).otherwise(0)).alias("n_positive"),
-            F.max(F.when(~is_positive, F.col("n")).otherwise(0)).alias("n_negative"),
-            F.when(F.min(LABEL) < F.max(LABEL), area).alias("auc_estimate"),
+            (F.sum(positives) / points).cast("bigint").alias("n_positive"),
+            (F.sum(negatives) / points).cast("bigint").alias("n_negative"),
+            F.try_divide(F.sum("ordered_pairs"), all_pairs).alias("auc_estimate"),
         )
     )
 

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from starsift.operators.domains import CityDirectory
 from starsift.queries import explanations, features, predictions, profiles, quality, records
 from tests.support import plan_of
 
@@ -61,3 +63,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_data):
 def test_top_lists_need_no_full_sort(spark, small_data, query):
     plan = plan_of(query(spark, small_data))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize(("n_states", "n_cities"), [(1, 3000), (2000, 200)])
+def test_no_task_lists_most_cities_of_the_unknown_states(spark, n_states, n_cities):
+    table = spark.range(n_cities).selectExpr("'known' AS state", "string(id) AS city")
+    requests = spark.range(n_states).selectExpr("string(id) AS state")
+    fallback = CityDirectory(table).options(requests).where("basis = 'all'")
+    per_task = [n for _, n in fallback.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_states * n_cities and max(per_task) < sum(per_task) / 3
