@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.config import DEFAULTS, PrepareSettings
 from starsift.operators.cleaning import flatten_records
-from starsift.operators.versions import VERSION_COLUMNS, latest_versions
-from starsift.plans.sizing import local_table, spread
+from starsift.operators.versions import VERSION_COLUMNS
+from starsift.plans.sizing import local_table
 from starsift.schema import EXPORT_LINE_SCHEMA, KEY, LABEL
 from starsift.sources.json_lines import (
     ACCEPTED,
@@ -21,10 +25,13 @@ from starsift.sources.json_lines import (
     parse_lines,
     with_status,
 )
-from starsift.sources.tables import read_table, write_table
+from starsift.sources.tables import read_table
 from starsift.sources.versioned import VersionedTable
 from starsift.streaming.runtime import CATCH_UP, Trigger, first_arrivals, launch, totals_after
 
+_CHANGE_COLUMNS = ["state", "n_businesses", "n_high"]
+_BEFORE_EVERYTHING = -(2**63)
+
 
 @dataclass(frozen=True)
 class FlattenStream:
@@ -65,48 +72,46 @@ class FlattenStream:
 class StateRateStream:
     """Keeps each state's share of highly rated businesses current as records arrive and change.
 
-    A new version must withdraw the one it replaces, which a streaming aggregation cannot do. Each
-    batch instead appends its winners to a narrow log, looks up what the log said before about
-    just those businesses, and adds the difference to the totals.
+    A new version must withdraw the one it replaces, which a streaming aggregation cannot do. The
+    latest version of each business is therefore kept in keyed state, and a batch adds to the totals
+    only what it changes there. Businesses share ``buckets`` state entries by hash, and a batch
+    loads just those that it touches. Choose about one for every thousand businesses before the
+    first start; the number cannot change afterwards.
     """
 
     spark: SparkSession
     folder: str
     settings: PrepareSettings = DEFAULTS.prepare
+    buckets: int = 512
 
     def start(self, lines: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start or resume the job."""
-        writer = lines.writeStream.foreachBatch(self.apply_batch)
+        records = parse_lines(lines, VERSION_COLUMNS).where(F.col(KEY).isNotNull())
+        changes = (
+            flatten_records(records, [KEY, *VERSION_COLUMNS], self.settings)
+            .select(KEY, *VERSION_COLUMNS, "state", LABEL)
+            .withColumn("exported_at", F.unix_micros("exported_at"))
+            .fillna(dict.fromkeys(VERSION_COLUMNS, _BEFORE_EVERYTHING))
+            .transform(lambda versions: versions.mapInPandas(_batch_winners, versions.schema))
+            .withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(self.buckets)))
+            .groupBy("bucket")
+            .applyInPandasWithState(
+                _replace_versions,
+                "state string, n_businesses bigint, n_high bigint",
+                "latest_versions string",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+        )
+        writer = changes.writeStream.foreachBatch(self.apply_batch)
         return launch(self.spark, writer, self.folder, trigger)
 
     def rates(self) -> DataFrame:
         """The current ``n_businesses``, ``n_high`` and share of each state."""
         return self._rates.read_or_empty()
 
-    def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Account for one batch of lines. Repeating a batch changes nothing."""
-        records = parse_lines(spread(lines), VERSION_COLUMNS).where(F.col(KEY).isNotNull())
-        facts = [*VERSION_COLUMNS, "state", LABEL]
-        flat = flatten_records(records, [KEY, *VERSION_COLUMNS], self.settings).select(KEY, *facts)
-        log_path = f"{self.folder}/versions"
-        arrivals = write_table(latest_versions(flat), f"{log_path}/batch={batch_id}")
-
-        log_schema = f"{arrivals.schema.toDDL()}, batch bigint"
-        businesses = (
-            read_table(self.spark, log_path, "version log", log_schema)
-            .where(F.col("batch") <= batch_id)
-            .join(arrivals.select(KEY), KEY, "left_semi")
-            .groupBy(KEY)
-            .agg(
-                F.max(F.when(F.col("batch") < batch_id, F.struct(*facts))).alias("before"),
-                F.max(F.struct(*facts)).alias("after"),
-            )
-        )
-        changes = (
-            businesses.selectExpr("stack(2, -1L, before, 1L, after) AS (sign, facts)")
-            .where("facts IS NOT NULL")
-            .selectExpr("facts.state", "sign AS n_businesses", f"sign * facts.{LABEL} AS n_high")
-        )
+    def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Add one batch's changes to the totals. Repeating a batch changes nothing."""
         totals = totals_after(self._rates, batch_id, changes, ["state"]).where("n_businesses > 0")
         share = F.col("n_high") / F.col("n_businesses")
         self._rates.write(batch_id, totals.withColumn(f"{LABEL}_share", share))
@@ -115,3 +120,30 @@ class StateRateStream:
     def _rates(self) -> VersionedTable:
         schema = f"state string, n_businesses bigint, n_high bigint, {LABEL}_share double"
         return VersionedTable(self.spark, f"{self.folder}/rates", schema)
+
+
+def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop outdated versions before the shuffle, so that a much exported business is no hot key."""
+    for batch in batches:
+        yield batch.sort_values(list(VERSION_COLUMNS)).drop_duplicates(KEY, keep="last")
+
+
+def _replace_versions(
+    _: tuple, batches: Iterator[pd.DataFrame], bucket: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep each business's latest version, counting it in and the one that it replaces out."""
+    latest = json.loads(bucket.get[0]) if bucket.exists else {}
+    for batch in batches:
+        changes = []
+        columns = (batch[name].tolist() for name in (KEY, *VERSION_COLUMNS, "state", LABEL))
+        for business, *version, state, is_high in zip(*columns):
+            if business in latest:
+                *known_version, known_state, was_high = latest[business]
+                if version <= known_version:
+                    continue
+                changes.append((known_state, -1, -was_high))
+            latest[business] = [*version, state, is_high]
+            changes.append((state, 1, is_high))
+        if changes:
+            yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
+    bucket.update((json.dumps(latest),))
