@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.config import DEFAULTS, Settings, load_settings
 from starsift.jobs import explain, predict, train, upsert, workflow
 from starsift.jobs.artifacts import Artifacts
+from starsift.operators.attribution import Explainer
 from starsift.operators.scenarios import ScenarioRules
-from starsift.schema import BOOSTED, MODEL_CODES
+from starsift.schema import BOOSTED, FOREST, MODEL_CODES, TREE_CODES
 from starsift.session import build_session
 from starsift.sources.model_store import load_models
 from starsift.sources.tables import read_table, write_table
-from starsift.sources.versioned import VersionedTable
 
 _SHOWN_ROWS = 40
+_RULES = "what_if_rules"
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -57,20 +58,32 @@ def _score(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 def _what_if(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Answer a table of what-if requests with the stored models."""
-    rules = ScenarioRules.learn(read_table(spark, args.table, "modeling table"))
+    """Answer a table of what-if requests with the stored models, and explain them if asked to."""
+    table = train.read_modeling_table(spark, args.table, settings) if args.table else None
+    if args.rules or table is None:
+        rules = ScenarioRules.load(spark, args.rules or Artifacts(spark, args.output).path(_RULES))
+    else:
+        rules = ScenarioRules.learn(table)
     requests = read_table(spark, args.requests, "table of requests")
+    if args.explain:
+        if table is None:
+            background = read_table(spark, args.background, "background")
+        else:
+            background = explain.load_background(table, args.background, settings)
+        explainer = Explainer.against(load_models(spark, args.models, TREE_CODES), background)
+        steps = settings.explain.waterfall_steps
+        waterfalls = predict.explain_requests(requests, rules, explainer, steps, args.explain)
+        write_table(waterfalls, f"{args.output}/waterfalls")
     answers = predict.answer_requests(requests, rules, load_models(spark, args.models))
     return write_table(answers, f"{args.output}/answers")
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Merge a delivery of export lines into the current table of businesses."""
-    table = VersionedTable(spark, f"{args.output}/businesses")
-    if args.snapshot:
-        upsert.load_snapshot(read_table(spark, args.snapshot, "snapshot"), table)
+    table = upsert.BusinessTable(spark, f"{args.output}/businesses")
+    snapshot = read_table(spark, args.snapshot, "snapshot") if args.snapshot else None
     lines = read_table(spark, args.lines, "delivery of export lines")
-    merged = upsert.merge_delivery(lines, table, f"{args.output}/quarantine")
+    merged = upsert.merge_delivery(lines, table, f"{args.output}/quarantine", snapshot)
     return merged.groupBy("origin").count()
 
 
@@ -101,7 +114,17 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, snapshot="Parquet table of raw businesses", models=models)
     score.add_argument("--model", choices=MODEL_CODES, default=BOOSTED)
     score.add_argument("--summary", help="the training run's dataset summary, for its exact tags")
-    command("what-if", _what_if, requests="Parquet table of requests", table=table, models=models)
+    what_if = command("what-if", _what_if, requests="Parquet table of requests", models=models)
+    what_if.add_argument("--rules", help="saved what-if rules; by default those under --output")
+    what_if.add_argument("--table", help=f"{table} for rules and a background that are not given")
+    what_if.add_argument("--background", help="Parquet rows to explain against")
+    what_if.add_argument(
+        "--explain",
+        nargs="?",
+        const=FOREST,
+        choices=TREE_CODES,
+        help="also write waterfalls, with this model standing in for those that are not trees",
+    )
     command("upsert", _upsert, lines="Parquet table of export lines").add_argument(
         "--snapshot", help="Parquet table of raw businesses to start from"
     )

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
-from starsift.schema import BOOSTED, FOREST, MODELLED_ATTRIBUTES, TREE
+from starsift.schema import BOOSTED, FOREST, LABEL, MODELLED_ATTRIBUTES, TREE
 
 Parameters = dict[str, Any]
 Grid = Mapping[str, Sequence[Any]]
@@ -38,6 +38,9 @@ SWEEP_GRID: Grid = {
     "learning_rate": (0.001, 0.0005),
 }
 
+# What a grid search can choose its winner by.
+SEARCH_METRICS = ("f1", "accuracy", "precision", "recall", "auc_roc")
+
 
 @dataclass(frozen=True)
 class PrepareSettings:
@@ -63,9 +66,28 @@ class SplitSettings:
             raise ValueError("Cross-validation needs at least two folds")
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """How finely all tree models search a feature, and how many MLlib fits may run at once.
+
+    Each running fit caches its own binned copy of the rows, so lower ``concurrent_fits`` for a
+    table that fills the cluster.
+    """
+
+    max_bins: int = 256
+    concurrent_fits: int = 8
+
+    def __post_init__(self) -> None:
+        if not 3 <= self.max_bins <= 256 or self.concurrent_fits < 1:
+            raise ValueError("Trees take 3 to 256 bins and at least one fit at a time")
+
+
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Shape and optimizer of the network, which has two hidden layers of equal width."""
+    """Shape and optimizer of the network, which has two hidden layers of equal width.
+
+    Adam runs through shards of up to ``rows_per_shard`` rows, and at least two, between averages.
+    """
 
     hidden_units: int = 128
     dropout_rate: float = 0.0
@@ -74,10 +96,12 @@ class NetworkSettings:
     epochs: int = 25
     patience: int = 4
     min_improvement: float = 1e-4
+    rows_per_shard: int = 100_000
 
     def __post_init__(self) -> None:
-        if min(self.hidden_units, self.batch_size, self.epochs, self.patience) < 1:
-            raise ValueError("The network's units, batch size, epochs and patience start at 1")
+        sizes = self.hidden_units, self.batch_size, self.rows_per_shard
+        if min(*sizes, self.epochs, self.patience) < 1:
+            raise ValueError("The network's sizes, epochs and patience start at 1")
         if not 0 <= self.dropout_rate < 1:
             raise ValueError("The dropout rate must be at least 0 and below 1")
 
@@ -98,7 +122,6 @@ class ExplainSettings:
 
     background_rows: int = 1500
     fallback_background_rows: int = 1000
-    max_rows: int | None = None
     top_features: int = 8
     summary_features: int = 20
     waterfall_steps: int = 15
@@ -106,18 +129,25 @@ class ExplainSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """One configuration for every stage."""
+    """One configuration for every stage. ``label`` names the modeling table's 0/1 column."""
 
     seed: int = 42
+    label: str = LABEL
+    search_metric: str = "f1"
     logistic_iterations: int = 2000
     prepare: PrepareSettings = PrepareSettings()
     split: SplitSettings = SplitSettings()
     grids: Mapping[str, Grid] = field(default_factory=lambda: SEARCH_GRIDS)
     untuned: Mapping[str, Parameters] = field(default_factory=lambda: UNTUNED_PARAMETERS)
+    trees: TreeSettings = TreeSettings()
     network: NetworkSettings = NetworkSettings()
     sweep: SweepSettings = SweepSettings()
     explain: ExplainSettings = ExplainSettings()
 
+    def __post_init__(self) -> None:
+        if self.search_metric not in SEARCH_METRICS:
+            raise ValueError(f"The search metric must be one of {', '.join(SEARCH_METRICS)}")
+
 
 DEFAULTS = Settings()
 

@@ -26,6 +26,8 @@ LAYOUT = {
     "parsed_lines": Place("data", "parquet", grows=True),
     "modeling_table": Place("data", "parquet", grows=True),
     "background": Place("data", "parquet"),
+    "what_if_rules": Place("data", "parquet", grows=True),
+    "split": Place("models", "json"),
     "line_counts": Place("profile", "json"),
     "dataset_summary": Place("profile", "json"),
     "feature_defaults": Place("profile", "json"),

@@ -54,10 +54,11 @@ def explain_requests(
     rules: ScenarioRules,
     explainer: Explainer,
     steps: int = DEFAULTS.explain.waterfall_steps,
+    stand_in: str = FOREST,
 ) -> DataFrame:
-    """A waterfall for each what-if request. The forest stands in for models that are not trees."""
+    """A waterfall for each what-if request. ``stand_in`` explains models that are not trees."""
     model = F.col("model")
-    explained = F.when(model.isNull() | model.isin(LOGISTIC, NETWORK), FOREST).otherwise(model)
+    explained = F.when(model.isNull() | model.isin(LOGISTIC, NETWORK), stand_in).otherwise(model)
     profiles = rules.resolve(spread(requests)).withColumn("model", explained)
     return (
         explainer.waterfalls(profiles, ["scenario_id"], steps)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from starsift.config import DEFAULTS, Parameters, Settings
 from starsift.jobs.artifacts import Artifacts
 from starsift.operators import evaluation
+from starsift.operators.roles import with_label
 from starsift.operators.sampling import TEST, TRAIN, VALIDATION, exact_sample
 from starsift.operators.scoring import (
     Model,
@@ -31,7 +32,7 @@ from starsift.plans.workspace import checkpoint
 from starsift.schema import LABEL, LOGISTIC, MODEL_CODES, NETWORK, SPLIT, TREE
 from starsift.sources.model_store import save_models
 from starsift.sources.tables import read_table
-from starsift.training.data import TrainingData, prepare_training
+from starsift.training.data import TrainingData, prepare_training, prepare_whole_table
 from starsift.training.network import HISTORY_SCHEMA, Trial, fit_networks, sweep_trials
 from starsift.training.search import SearchResult, fit_model, grid_search
 
@@ -40,6 +41,7 @@ METRICS_SCHEMA = (
     "tn bigint, accuracy double, precision double, recall double, f1 double, auc_roc double, "
     "best_params string, train_seconds double"
 )
+SPLIT_SCHEMA = "seed bigint, label string, test_share double"
 
 
 @dataclass(frozen=True)
@@ -54,11 +56,23 @@ def without_test_rows(settings: Settings) -> Settings:
     return replace(settings, split=replace(settings.split, test_share=0.0))
 
 
+def read_modeling_table(spark: SparkSession, table_path: str, settings: Settings) -> DataFrame:
+    """A modeling table, with the configured label under its usual name."""
+    return with_label(read_table(spark, table_path, "modeling table"), settings.label)
+
+
+def with_saved_split(out: Artifacts, settings: Settings) -> Settings:
+    """The settings, but holding out the rows that the training run in ``out`` held out."""
+    saved = out.read("split", SPLIT_SCHEMA).first()
+    split = replace(settings.split, test_share=saved.test_share)
+    return replace(settings, seed=saved.seed, label=saved.label, split=split)
+
+
 def load_training_data(
     spark: SparkSession, table_path: str, settings: Settings, cross_validate: bool = False
 ) -> TrainingData:
     """Read, check and split a modeling table. Equal settings give every job the same split."""
-    table = read_table(spark, table_path, "modeling table")
+    table = read_modeling_table(spark, table_path, settings)
     return prepare_training(table, settings.split, settings.seed, cross_validate)
 
 
@@ -94,6 +108,14 @@ def run_single_model(
     return _score_every_row(data, code, model)
 
 
+def run_logistic(table_path: str, out: Artifacts, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fit and save the logistic model on all rows. Returns every row's label and ``p``."""
+    data = prepare_whole_table(read_modeling_table(out.spark, table_path, settings))
+    model = fit_model(LOGISTIC, data.full, settings)
+    store_model(data, LOGISTIC, model, out)
+    return data.full.rows.select(data.roles.key, LABEL, probability(model).alias("p"))
+
+
 def run_grid_search(
     table_path: str, out: Artifacts, code: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -109,14 +131,16 @@ def run_grid_search(
         ],
     )
     results = {"test_f1": held_out["f1"], "test_auc": held_out["auc_roc"]} if held_out else {}
-    return _trial_table(out.spark, search, results)
+    return _trial_table(out.spark, search, settings.search_metric, results)
 
 
-def _trial_table(spark: SparkSession, search: SearchResult, winner_results: Mapping) -> DataFrame:
-    folds = [f"f1_{fold}" for fold in range(search.fold_f1.shape[1])]
+def _trial_table(
+    spark: SparkSession, search: SearchResult, metric: str, winner_results: Mapping
+) -> DataFrame:
+    names = [*(f"{metric}_{fold}" for fold in range(search.fold_scores.shape[1])), f"mean_{metric}"]
     trials = [
-        {"trial": number, **point, **dict(zip(folds, f1)), "mean_f1": f1.mean(), "is_best": False}
-        for number, (point, f1) in enumerate(zip(search.points, search.fold_f1), 1)
+        {"trial": number, **point, **dict(zip(names, [*scores, scores.mean()])), "is_best": False}
+        for number, (point, scores) in enumerate(zip(search.points, search.fold_scores), 1)
     ]
     trials[search.best] |= {"is_best": True, **winner_results}
 
@@ -124,7 +148,7 @@ def _trial_table(spark: SparkSession, search: SearchResult, winner_results: Mapp
         is_whole = all(isinstance(trial[name], int) for trial in trials)
         return f"{name} {'int' if is_whole else 'double'}"
 
-    fields = ", ".join(map(field, ["trial", *search.parameters, *folds, "mean_f1"]))
+    fields = ", ".join(map(field, ["trial", *search.parameters, *names]))
     return local_table(spark, trials, f"{fields}, is_best boolean, test_f1 double, test_auc double")
 
 
@@ -152,6 +176,10 @@ def sweep_networks(data: TrainingData, out: Artifacts, settings: Settings) -> Da
     return out.write("sweep_trials", described.join(results, "trial").withColumn("rank", rank))
 
 
+def _sweep_winner(data: TrainingData, out: Artifacts, settings: Settings) -> Parameters:
+    return sweep_networks(data, out, settings).where("rank = 1").drop("rank").first().asDict()
+
+
 def run_network(table_path: str, out: Artifacts, settings: Settings = DEFAULTS) -> DataFrame:
     """The network on its own: train, sweep, save and report. Returns every row's ``p``."""
     data = load_training_data(out.spark, table_path, settings)
@@ -162,13 +190,14 @@ def run_network(table_path: str, out: Artifacts, settings: Settings = DEFAULTS)
         scores = checkpoint(_scores(data, {NETWORK: model}, TEST))
         out.write_all(
             network_metrics=evaluation.full_metrics(scores, ["model"]),
-            network_params=_as_row(out.spark, asdict(settings.network)),
             network_roc_points=evaluation.roc_curve(scores, ["model"]),
         )
         return model
 
-    sweep = partial(sweep_networks, data, out, settings)
-    model, _ = side_by_side(out.spark, [train_and_report, sweep])
+    sweep = partial(_sweep_winner, data, out, settings)
+    model, winner = side_by_side(out.spark, [train_and_report, sweep])
+    parameters = asdict(settings.network) | {"sweep_winner": winner}
+    out.write("network_params", _as_row(out.spark, parameters))
     return _score_every_row(data, NETWORK, model)
 
 
@@ -202,11 +231,11 @@ def run_training(table_path: str, out: Artifacts, settings: Settings = DEFAULTS)
     The models train side by side, so ``train_seconds`` is wall-clock time on a shared cluster.
     """
     data = load_training_data(out.spark, table_path, settings, cross_validate=True)
-    results = side_by_side(
+    *results, sweep_winner, _ = side_by_side(
         out.spark,
         [
             *[partial(_train_contender, code, data, out, settings) for code in MODEL_CODES],
-            lambda: sweep_networks(data, out, settings),
+            lambda: _sweep_winner(data, out, settings),
             lambda: out.write("background", draw_background(data, settings)),
         ],
     )
@@ -230,9 +259,11 @@ def run_training(table_path: str, out: Artifacts, settings: Settings = DEFAULTS)
         .withColumnRenamed("n_rows", "n_test")
         .select(*StructType.fromDDL(METRICS_SCHEMA).names)
     )
+    parameters = {code: contender.parameters for code, contender in contenders.items()}
     return out.write_all(
         model_metrics=metrics,
-        best_params=_as_row(out.spark, {code: c.parameters for code, c in contenders.items()}),
+        split=local_table(out.spark, [asdict(settings) | asdict(settings.split)], SPLIT_SCHEMA),
+        best_params=_as_row(out.spark, parameters | {"sweep_winner": sweep_winner}),
         roc_points=evaluation.roc_curve(scores, ["model"]),
         tree_top=profile_tree(
             data.rows_in(TRAIN, VALIDATION), data.full.encoder, contenders[TREE].model

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import type_snapshot
@@ -12,40 +15,96 @@ from starsift.operators.versions import (
     latest_versions,
     merge_versions,
 )
-from starsift.plans.sizing import spread
-from starsift.plans.workspace import materialize
+from starsift.plans.sizing import estimated_bytes, spread
+from starsift.plans.workspace import Scratch
 from starsift.schema import KEY, RECORD_FIELDS
 from starsift.sources.json_lines import REJECTED, SKIPPED, STATUS, parse_lines
 from starsift.sources.tables import write_table
 from starsift.sources.versioned import VersionedTable
 
 
-def load_snapshot(snapshot: DataFrame, table: VersionedTable) -> None:
-    """Start the table from an all-text snapshot, unless it has been started before."""
-    if table.latest_version() is None:
-        table.write(0, as_first_version(type_snapshot(spread(snapshot.select(*RECORD_FIELDS)))))
+@dataclass(frozen=True)
+class BusinessTable:
+    """A full version of the table and, as deltas, the deliveries that have come since.
+
+    Readers merge the two. The table is rewritten only when there would be more than ``max_deltas``
+    or they have grown to ``max_delta_share`` of its size. Every write counts only once complete.
+    """
+
+    spark: SparkSession
+    path: str
+    max_deltas: int = 16
+    max_delta_share: float = 0.5
+
+    def latest_version(self) -> int | None:
+        """The number of the last complete write, if there is one."""
+        versions = (part.latest_version() for part in (self._full, self._deltas))
+        return max((version for version in versions if version is not None), default=None)
+
+    def read(self) -> DataFrame:
+        """The current record of each business."""
+        return _merged(self._full.read(), self._pending())
+
+    def start(self, snapshot: DataFrame, arrivals: DataFrame | None = None) -> None:
+        """Write version 0 from an all-text snapshot, with any first arrivals merged in."""
+        typed = as_first_version(type_snapshot(spread(snapshot.select(*RECORD_FIELDS))))
+        self._full.write(0, typed if arrivals is None else merge_versions(typed, arrivals))
 
+    def add(self, arrivals: DataFrame) -> None:
+        """Store one version each of some businesses."""
+        full, pending = self._full.read(), self._pending()
+        outgrown = sum(map(estimated_bytes, pending)) > self.max_delta_share * estimated_bytes(full)
+        if outgrown or len(pending) >= self.max_deltas:
+            self._full.write(self.latest_version() + 1, _merged(full, [*pending, arrivals]))
+        else:
+            self._deltas.write(self.latest_version() + 1, arrivals)
 
-def merge_delivery(lines: DataFrame, table: VersionedTable, quarantine_path: str) -> DataFrame:
-    """Merge export lines into the table as its next version, and return that version.
+    @property
+    def _full(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path)
+
+    @property
+    def _deltas(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/deltas")
+
+    def _pending(self) -> list[DataFrame]:
+        versions = range(self._full.latest_version() + 1, self.latest_version() + 1)
+        return [self._deltas.read(version) for version in versions]
+
+
+def _merged(full: DataFrame, deltas: list[DataFrame]) -> DataFrame:
+    if not deltas:
+        return full
+    return merge_versions(full, latest_versions(reduce(DataFrame.unionByName, deltas)))
+
+
+def merge_delivery(
+    lines: DataFrame, table: BusinessTable, quarantine_path: str, snapshot: DataFrame | None = None
+) -> DataFrame:
+    """Merge export lines into the table, or into ``snapshot`` if it is new, and return the result.
 
     The newest version of a business wins whenever it arrives, so deliveries may come in any order
     or twice. Malformed lines and records without an id go to ``<quarantine_path>/merge=<version>``.
     Until the new version is complete, readers see the previous one.
     """
-    current = table.read()
-    version = table.latest_version() + 1
+    latest = table.latest_version()
+    if latest is None and snapshot is None:
+        raise FileNotFoundError(f"No table of businesses at {table.path}, and no snapshot")
     has_id = F.col(KEY).isNotNull()
-    delivery = materialize(
+    parsed = (
         parse_lines(spread(lines), [*VERSION_COLUMNS, "line"])
         .where(F.col(STATUS) != SKIPPED)
         .withColumn("line", F.when(~has_id, F.col("line")))
-        .drop("rejected_line"),
-        "delivery",
+        .drop("rejected_line")
     )
-
-    reason = F.when(F.col(STATUS) == REJECTED, "malformed").otherwise("no id")
-    unusable = delivery.where(~has_id).select(*VERSION_COLUMNS, "line", reason.alias("reason"))
-    write_table(unusable, f"{quarantine_path}/merge={version}")
-    arrivals = latest_versions(delivery.where(has_id).select(*RECORD_FIELDS, *VERSION_COLUMNS))
-    return table.write(version, merge_versions(current, arrivals))
+    with Scratch(table.spark, "upsert") as scratch:
+        delivery = scratch.table(parsed, "delivery")
+        reason = F.when(F.col(STATUS) == REJECTED, "malformed").otherwise("no id")
+        unusable = delivery.where(~has_id).select(*VERSION_COLUMNS, "line", reason.alias("reason"))
+        write_table(unusable, f"{quarantine_path}/merge={0 if latest is None else latest + 1}")
+        arrivals = latest_versions(delivery.where(has_id).select(*RECORD_FIELDS, *VERSION_COLUMNS))
+        if latest is None:
+            table.start(snapshot, arrivals)
+        else:
+            table.add(arrivals)
+    return table.read()

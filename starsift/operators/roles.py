@@ -34,6 +34,12 @@ def require_columns(table: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"The table has no column {', '.join(absent)}")
 
 
+def with_label(table: DataFrame, label: str) -> DataFrame:
+    """The table with its ``label`` column under the name that operators and reports use."""
+    require_columns(table, [label])
+    return table if label == LABEL else table.drop(LABEL).withColumnRenamed(label, LABEL)
+
+
 def column_roles(table: DataFrame, features: Sequence[str] | None = None) -> Roles:
     """Check a modeling table and sort its features by type.
 

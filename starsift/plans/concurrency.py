@@ -14,9 +14,11 @@ Result = TypeVar("Result")
 MAX_OPEN_ACTIONS = 8
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_OPEN_ACTIONS
+) -> list[Result]:
     """Run the actions concurrently, in the caller's job group, and return results in order."""
-    with ThreadPoolExecutor(MAX_OPEN_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

@@ -40,8 +40,9 @@ def lookup(
         return rows.join(F.broadcast(table), list(on), how)
     if fits_broadcast(rows):
         wanted = table.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
-        # Few rows may still be wide, so adaptive execution decides by their measured size.
-        return rows.join(wanted, list(on), how)
+        # Few rows may still be wide.
+        wanted = measured(wanted, "wanted")
+        return rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(on), how)
 
     hot_keys = _hot_keys(rows, on, rows_per_salt)
     same_key = F.struct(*on).eqNullSafe(F.col("_hot_key"))

@@ -16,6 +16,7 @@ from starsift.plans.joins import measured
 from starsift.plans.workspace import materialize
 
 SLICE = "_slice"
+COPIES_PER_RUN = 100_000
 
 Order = Sequence[Column | str]
 
@@ -93,6 +94,23 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str)
     )
 
 
+def number_copies(rows: DataFrame, name: str, run_length: int = COPIES_PER_RUN) -> DataFrame:
+    """Add a column that counts identical rows from 0, without gathering them in one task.
+
+    Copies are counted and then written out again. Those beyond a row's first run are dealt out.
+    """
+    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
+    later_starts = F.sequence(F.lit(run_length).cast("long"), "_last", F.lit(run_length))
+    later_runs = (
+        counted.where(F.col("_last") >= run_length)
+        .withColumn("_first", F.explode(later_starts))
+        .repartition(rows.sparkSession._jconf.numShufflePartitions())
+    )
+    runs = counted.withColumn("_first", F.lit(0).cast("long")).union(later_runs)
+    copies = F.sequence("_first", F.least("_last", F.col("_first") + run_length - 1))
+    return runs.select(*rows.columns, F.explode(copies).alias(name))
+
+
 def top_ranked(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows, led by a ``rank`` from 1. Only those rows meet in one task."""
     leaders = rows.orderBy(*order).limit(count)

@@ -13,14 +13,13 @@ from starsift.functions.schedule import hours_by_day
 from starsift.jobs.artifacts import Artifacts
 from starsift.jobs.ingest import land_delivery, run_ingestion
 from starsift.jobs.prepare import run_preparation
-from starsift.jobs.upsert import load_snapshot, merge_delivery
+from starsift.jobs.upsert import BusinessTable, merge_delivery
 from starsift.operators import cleaning, tags
 from starsift.plans.sizing import spread
 from starsift.plans.workspace import new_folder
 from starsift.schema import KEY, LABEL, NESTED_FIELDS, NUMBER_FIELDS, RATING, RECORD_KEY
 from starsift.sources.json_lines import audit_lines
 from starsift.sources.tables import named_table, table_path
-from starsift.sources.versioned import VersionedTable
 
 
 def _snapshot(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -73,10 +72,9 @@ def upsert_businesses(
 ) -> DataFrame:
     """Merge the export into the snapshot and show each business's current record and origin."""
     folder = output_dir or new_folder(spark, "upsert")
-    table = VersionedTable(spark, f"{folder}/businesses")
-    load_snapshot(named_table(spark, data_dir, "businesses"), table)
-    lines = named_table(spark, data_dir, "business_lines")
-    return merge_delivery(lines, table, f"{folder}/quarantine").select(
+    table = BusinessTable(spark, f"{folder}/businesses")
+    snapshot, lines = (named_table(spark, data_dir, n) for n in ("businesses", "business_lines"))
+    return merge_delivery(lines, table, f"{folder}/quarantine", snapshot).select(
         KEY, "origin", "line_id", "city", "state", "categories", RATING, "review_count"
     )
 

@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Iterative training replaces its checkpoints; let Spark reclaim the ones it has outgrown.
+    # Let Spark reclaim a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile larger methods, so wide stages are better off not being fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -5,8 +5,9 @@
 - ``tree_nodes``: one row per node of the tree, forest and boosted models.
 - ``unit_weights``: one row per unit of the logistic model and the network.
 
-Training jobs write one such store per model, into subfolders named by model code. Loading accepts
-a store or a folder of them.
+Each save is a new ``version=<n>`` of the folder that counts only once it is complete, so an encoder
+is never seen with another save's models. Training jobs write one store per model, into subfolders
+named by model code. Loading accepts a store, a folder of them, or a folder with the bare tables.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from starsift.plans.matrices import from_matrix, to_matrix
 from starsift.plans.sizing import fetch, local_table
 from starsift.schema import BOOSTED, MODEL_CODES, TREE_CODES
 from starsift.sources.files import exists
-from starsift.sources.tables import named_table, table_path, write_table
+from starsift.sources.tables import named_table, table_path
+from starsift.sources.versioned import VersionedTable
 
 # Models are shipped to every task, so their size is checked when they are loaded.
 MAX_MODEL_ROWS = 2_000_000
@@ -50,7 +52,7 @@ class MissingModelError(FileNotFoundError):
 
 
 def save_models(spark: SparkSession, folder: str, model_set: ModelSet) -> None:
-    """Store an encoder and its models in place of those that the folder held before."""
+    """Store an encoder and its models as the folder's next version, all or nothing."""
     encoder = model_set.encoder
     slots = (asdict(slot) | {"slot": position} for position, slot in enumerate(encoder.slots))
     tables = {"encoder_slots": local_table(spark, slots, _SCHEMAS["encoder_slots"]).coalesce(1)}
@@ -62,19 +64,15 @@ def save_models(spark: SparkSession, folder: str, model_set: ModelSet) -> None:
             parts.setdefault("tree_nodes", []).append(_node_rows(code, model, encoder))
         else:
             parts.setdefault("unit_weights", []).extend(_unit_rows(code, model))
-    for name in ("tree_nodes", "unit_weights"):
-        if name in parts:
-            rows = pa.concat_tables(parts[name])
-            tables[name] = spark.createDataFrame(rows, _SCHEMAS[name]).coalesce(1)
-        elif exists(spark, table_path(folder, name)):
-            # Earlier models would not fit the new encoder.
-            tables[name] = local_table(spark, [], _SCHEMAS[name])
-
-    def write(name: str) -> None:
+    for name, rows in parts.items():
+        tables[name] = spark.createDataFrame(pa.concat_tables(rows), _SCHEMAS[name]).coalesce(1)
+
+    def write(name: str, version: str) -> None:
         partition_by = ["source_column"] if name == "pooled_levels" else []
-        write_table(tables[name], table_path(folder, name), partition_by=partition_by)
+        tables[name].write.parquet(table_path(version, name), partitionBy=partition_by)
 
-    side_by_side(spark, [partial(write, name) for name in tables])
+    with VersionedTable(spark, folder).new_version() as version:
+        side_by_side(spark, [partial(write, name, version) for name in tables])
 
 
 def load_models(spark: SparkSession, folder: str, codes: Sequence[str] = MODEL_CODES) -> ModelSet:
@@ -88,18 +86,25 @@ def load_models(spark: SparkSession, folder: str, codes: Sequence[str] = MODEL_C
 
 def load_available_models(spark: SparkSession, folder: str, codes: Sequence[str]) -> ModelSet:
     """Load the encoder and those of the named models that are there."""
-    if exists(spark, table_path(folder, "encoder_slots")):
-        return _load_store(spark, folder, codes)
-    stored = [code for code in codes if exists(spark, f"{folder}/{code}")]
-    if not stored:
+    if store := _current_store(spark, folder):
+        return _load_store(spark, store, codes)
+    stores = {code: store for code in codes if (store := _current_store(spark, f"{folder}/{code}"))}
+    if not stores:
         raise MissingModelError(f"No stored model {', '.join(codes)} in {folder}")
-    parts = side_by_side(spark, [partial(_load_store, spark, f"{folder}/{c}", [c]) for c in stored])
+    parts = side_by_side(spark, [partial(_load_store, spark, s, [c]) for c, s in stores.items()])
     encoder = parts[0].encoder
     if not all(encoder.has_slots_of(part.encoder) for part in parts):
         raise ValueError(f"The models in {folder} have different encoders; load them one by one")
     return ModelSet(encoder, {code: model for part in parts for code, model in part.models.items()})
 
 
+def _current_store(spark: SparkSession, folder: str) -> str | None:
+    versions = VersionedTable(spark, folder)
+    if (latest := versions.latest_version()) is not None:
+        return versions.folder(latest)
+    return folder if exists(spark, table_path(folder, "encoder_slots")) else None
+
+
 def _load_store(spark: SparkSession, folder: str, codes: Sequence[str]) -> ModelSet:
     def read(name: str) -> DataFrame:
         return named_table(spark, folder, name, _SCHEMAS[name])

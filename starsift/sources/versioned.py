@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.sizing import local_table
-from starsift.sources.files import complete_folders, mark_complete
+from starsift.sources.files import complete_folders, mark_complete, matching_paths
 from starsift.sources.tables import Schema, read_table, write_table
 
 
@@ -24,10 +26,10 @@ class VersionedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The highest complete version, optionally among those below ``before``."""
-        if before and complete_folders(self.spark, self._folder(before - 1)):
+        if before and complete_folders(self.spark, self.folder(before - 1)):
             return before - 1
-        folders = complete_folders(self.spark, self._folder("*"))
-        versions = (int(folder.rpartition("=")[2]) for folder in folders)
+        folders = complete_folders(self.spark, self.folder("*"))
+        versions = map(_version_of, folders)
         return max((n for n in versions if before is None or n < before), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"No complete version of the table at {self.path}")
-        return read_table(self.spark, self._folder(version), "table version", self.schema)
+        return read_table(self.spark, self.folder(version), "table version", self.schema)
 
     def read_or_empty(self) -> DataFrame:
         """The latest version, or no rows of the declared schema if there is none yet."""
@@ -44,9 +46,22 @@ class VersionedTable:
 
     def write(self, version: int, rows: DataFrame) -> DataFrame:
         """Write a version, replacing any earlier attempt at it, and then make it visible."""
-        written = write_table(rows, self._folder(version))
-        mark_complete(self.spark, self._folder(version))
+        written = write_table(rows, self.folder(version))
+        mark_complete(self.spark, self.folder(version))
         return written
 
-    def _folder(self, version: int | str) -> str:
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """A folder for several tables, which become visible together if the block ends well."""
+        attempts = matching_paths(self.spark, self.folder("*"))
+        folder = self.folder(max(map(_version_of, attempts), default=-1) + 1)
+        yield folder
+        mark_complete(self.spark, folder)
+
+    def folder(self, version: int | str) -> str:
+        """Where a version lies."""
         return f"{self.path}/version={version}"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -13,17 +13,19 @@ from starsift.jobs import workflow
 from starsift.jobs.artifacts import LAYOUT, Artifacts
 from starsift.jobs.ingest import MalformedLineError, land_delivery, run_ingestion
 from starsift.jobs.predict import score_snapshot
-from starsift.jobs.prepare import run_preparation
-from starsift.jobs.train import METRICS_SCHEMA, run_training
-from starsift.jobs.upsert import load_snapshot, merge_delivery
+from starsift.jobs.prepare import build_modeling_table, run_preparation
+from starsift.jobs.train import METRICS_SCHEMA, run_logistic, run_training
+from starsift.jobs.upsert import BusinessTable, merge_delivery
+from starsift.operators.encoding import Encoder
 from starsift.operators.sampling import assign_splits
+from starsift.operators.scenarios import ScenarioRules
 from starsift.operators.scoring import ModelSet, score_with_all
 from starsift.queries import fitting, records, records_sql
 from starsift.queries.inputs import modeling_table
 from starsift.schema import NESTED_FIELDS, RECORD_FIELDS
+from starsift.sources.json_lines import parse_lines
 from starsift.sources.model_store import MissingModelError, load_models, save_models
 from starsift.sources.tables import named_table, table_path, write_report, write_table
-from starsift.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, f1_score, pairwise_auc, run_sql, tuples
 
 SMALL_SEARCH = """
@@ -116,6 +118,30 @@ def test_preparation_follows_its_settings(small_data, out):
     assert out.read("dataset_summary").first().top_categories == ["Eateries", "Provisions"]
 
 
+def test_the_same_records_are_held_out_however_the_lines_lie(spark, awkward_data):
+    def held_out(lines):
+        table = build_modeling_table(parse_lines(lines).where("status = 'accepted'"), {}).cache()
+        assert table.select("record_id").distinct().count() == table.count()
+        assigned = assign_splits(table, "record_id", DEFAULTS.split, DEFAULTS.seed)
+        rows = tuples(assigned.rows.where("split = 'test'"))
+        table.unpersist()
+        return rows
+
+    lines = named_table(spark, awkward_data, "business_lines").select("line")
+    lines = lines.union(spark.range(40).selectExpr("""'{"stars": 5}'"""))
+    assert held_out(lines) == held_out(lines.repartitionByRange(5, F.desc("line")))
+
+
+def test_the_label_may_have_another_name(spark, small_data, out):
+    settings = override(DEFAULTS, {"label": "is_loved"})
+    source = land_delivery(table_path(small_data, "business_lines"), out)
+    assert run_preparation(source, out, settings).columns[-1] == "is_loved"
+    scored = run_logistic(out.path("modeling_table"), out, settings)
+    labels = out.read("modeling_table").selectExpr("record_id", "is_loved AS high_rating")
+    assert_same_rows(scored.drop("p"), labels)
+    assert "is_loved" not in load_models(spark, out.models, ["logreg"]).encoder.source_columns
+
+
 def test_all_stages_leave_their_artifacts(awkward_data, finished_run):
     out, listing = finished_run
     n = run_sql(records_sql.INGESTED_RECORDS, awkward_data).num_rows
@@ -150,6 +176,8 @@ def test_reported_metrics_are_those_of_the_saved_models(spark, finished_run):
         assert row.f1 == pytest.approx(f1_score(own.high_rating, own.p))
         assert row.auc_roc == pytest.approx(pairwise_auc(own.high_rating, own.p))
         assert isinstance(json.loads(row.best_params), dict) and row.train_seconds > 0
+    winner = out.read("sweep_trials").where("rank = 1").first()
+    assert out.read("best_params").first().sweep_winner.trial == int(winner.trial)
     assert out.read("background").join(held_out, "record_id").isEmpty()
     assert_same_rows(out.read("explained_rows").select("record_id"), held_out.select("record_id"))
 
@@ -169,11 +197,30 @@ def test_later_stages_rerun_alone_and_replace_their_artifacts(finished_run, conf
     assert tuples(workflow.manifest(out)) == listing
 
 
+def test_explaining_under_another_seed_still_takes_the_test_rows_of_the_run(finished_run):
+    out, _ = finished_run
+    before = tuples(out.read("explained_rows").select("record_id"))
+    workflow.run_stages(None, out, override(DEFAULTS, {"seed": 1}), stages=["explain"])
+    assert tuples(out.read("explained_rows").select("record_id")) == before
+
+
+def test_saved_rules_resolve_requests_without_the_modeling_table(spark, small_data, finished_run):
+    out, _ = finished_run
+    requests = named_table(spark, small_data, "scenarios")
+    resolved = ScenarioRules.load(spark, out.path("what_if_rules")).resolve(requests)
+    assert not any("modeling_table" in file for file in resolved.inputFiles())
+    assert_same_rows(resolved, ScenarioRules.learn(out.read("modeling_table")).resolve(requests))
+
+
 def test_freshly_trained_models_serve_predictions(spark, small_data, finished_run, tmp_path):
     out, _ = finished_run
     shared = ["--models", out.models, "--output", str(tmp_path)]
     requests, snapshot = (table_path(small_data, name) for name in ("scenarios", "businesses"))
-    cli.main(["what-if", "--requests", requests, "--table", out.path("modeling_table"), *shared])
+    inputs = ["--rules", out.path("what_if_rules"), "--table", out.path("modeling_table")]
+    cli.main(["what-if", "--requests", requests, *inputs, "--explain", "xgb", *shared])
+    waterfalls = spark.read.parquet(str(tmp_path / "waterfalls"))
+    asked = waterfalls.join(spark.read.parquet(requests), "scenario_id")
+    assert {("mlp", "xgb"), ("rf", "rf")} <= set(tuples(asked.select("model", "explained_model")))
     summary = out.path("dataset_summary")
     cli.main(["score", "--snapshot", snapshot, "--model", "mlp", "--summary", summary, *shared])
     answers = spark.read.parquet(str(tmp_path / "answers"))
@@ -236,6 +283,8 @@ def test_training_refuses_a_table_with_the_rating(spark, small_data, out):
         ({"split": {"folds": 1}}, "two folds"),
         ({"network": {"epochs": 0}}, "start at 1"),
         ({"network": {"dropout_rate": 1}}, "dropout rate"),
+        ({"trees": {"max_bins": 257}}, "256 bins"),
+        ({"search_metric": "luck"}, "search metric"),
     ],
 )
 def test_a_misspelt_or_impossible_setting_is_an_error(changes, message):
@@ -250,6 +299,15 @@ def test_a_new_save_leaves_no_earlier_model_behind(spark, small_data, tmp_path):
         load_models(spark, str(tmp_path))
 
 
+def test_a_stopped_save_leaves_the_earlier_model_whole(spark, small_data, tmp_path):
+    stored = load_models(spark, small_data, ["dt"])
+    save_models(spark, str(tmp_path), stored)
+    failing = spark.range(1).selectExpr("'city' source_column", "string(raise_error('stop')) level")
+    with pytest.raises(Exception, match="stop"):
+        save_models(spark, str(tmp_path), ModelSet(Encoder(stored.encoder.slots[:1], failing), {}))
+    assert load_models(spark, str(tmp_path), ["dt"]).encoder.has_slots_of(stored.encoder)
+
+
 def test_models_with_different_encoders_do_not_load_together(spark, small_data, tmp_path):
     stored = load_models(spark, small_data, ["dt"])
     save_models(spark, str(tmp_path / "dt"), stored)
@@ -260,8 +318,8 @@ def test_models_with_different_encoders_do_not_load_together(spark, small_data,
 
 @pytest.fixture
 def current_table(spark, awkward_data, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "businesses"))
-    load_snapshot(named_table(spark, awkward_data, "businesses"), table)
+    table = BusinessTable(spark, str(tmp_path / "businesses"), max_deltas=2, max_delta_share=99)
+    table.start(named_table(spark, awkward_data, "businesses"))
     return table
 
 
@@ -278,10 +336,21 @@ def test_deliveries_merge_in_any_order_and_twice(spark, awkward_data, current_ta
 
 
 def test_a_stopped_merge_is_invisible_and_reruns(spark, awkward_data, current_table, tmp_path):
-    leftover = Path(current_table.path) / "version=1"
-    leftover.mkdir()
-    (leftover / "part-0.parquet").write_text("half a file")
+    for leftover in (Path(current_table.path, part, "version=1") for part in ("", "deltas")):
+        leftover.mkdir(parents=True)
+        (leftover / "part-0.parquet").write_text("half a file")
     assert tuples(current_table.read().select("origin").distinct()) == [("kept",)]
     lines = named_table(spark, awkward_data, "business_lines")
     merge_delivery(lines, current_table, str(tmp_path / "quarantine"))
     assert current_table.read().select("origin").distinct().count() == 3
+
+
+def test_a_small_delivery_is_a_delta_until_the_table_is_compacted(
+    spark, awkward_data, current_table, tmp_path
+):
+    lines = named_table(spark, awkward_data, "business_lines")
+    expected = run_sql(records_sql.CURRENT_BUSINESSES, awkward_data)
+    for full_versions in (1, 1, 2):
+        merged = merge_delivery(lines, current_table, str(tmp_path / "quarantine"))
+        assert len(list(Path(current_table.path).glob("version=*"))) == full_versions
+        assert_same_rows(merged.select(expected.column_names), expected)
