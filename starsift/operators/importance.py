@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.models.trees import LEAF, TreeModel
 from starsift.operators.attribution import PHI, Explainer
-from starsift.operators.sampling import exact_sample
+from starsift.operators.sampling import random_draw
 from starsift.plans.sizing import fetch, local_table
 
 # The chance that any estimate is further off than stated.
 RISK = 0.001
 
-_GROWTH = 4
+# A sample is grown this far beyond what the bound asks for, so that one step usually suffices.
+_HEADROOM = 1.1
 
 
 def estimate_importance(
@@ -27,41 +28,47 @@ def estimate_importance(
     key: str,
     seed: int,
     max_error: float = 0.05,
-    sample_rows: int = 25_000,
+    sample_rows: int = 10_000,
 ) -> DataFrame:
     """Per ``feature``: an ``estimate`` of its mean absolute attribution, and its ``rank``.
 
-    A repeatable sample is explained, and grown until every estimate's empirical Bernstein bound is
-    within ``max_error`` of the largest importance, or until it is the whole table.
+    Rows are explained in a repeatable random order, none of them twice: first about
+    ``sample_rows``, and then as many as the moments so far call for. That ends when every empirical
+    Bernstein bound is within ``max_error`` of the largest importance, or with the table.
     """
     ranges = _attribution_ranges(explainer.model_set.models[code], len(explainer.encoder.slots))
-    while True:
-        found = _moments(explainer, exact_sample(rows, key, sample_rows, seed, "importance"), code)
-        if (found.n_rows < sample_rows).all():
+    place = F.shiftrightunsigned(random_draw(key, seed, "importance"), 11) / 2.0**53
+    n_rows, covered, sums = max(rows.count(), 1), 0.0, np.zeros((3, len(ranges)))
+    for look in itertools.count(1):
+        share = sample_rows / n_rows
+        sums += _power_sums(explainer, rows.where((place >= covered) & (place < share)), code)
+        _, means, squares = sums / max(sums[0, 0], 1)
+        allowed = max_error / (1 + max_error) * means.max()
+        needed = _rows_needed(squares - means**2, ranges, allowed, RISK / 2**look)
+        if share >= 1 or sums[0, 0] >= needed:
             break
-        errors = _bernstein_bounds(found.variance.to_numpy(), ranges, sample_rows)
-        if errors.max() <= max_error * (found.estimate - errors).max():
-            break
-        sample_rows *= _GROWTH
-    schema = "feature string, estimate double"
-    estimates = local_table(rows.sparkSession, found.to_dict("records"), schema)
+        covered, sample_rows = share, math.ceil(min(max(needed, sample_rows) * _HEADROOM, n_rows))
+
+    found = zip(explainer.encoder.feature_names, means.tolist()) if sums[0, 0] else ()
+    records = ({"feature": feature, "estimate": estimate} for feature, estimate in found)
+    estimates = local_table(rows.sparkSession, records, "feature string, estimate double")
     rank = F.row_number().over(Window.orderBy(F.desc("estimate"), "feature"))
     return estimates.select("feature", rank.alias("rank"), "estimate")
 
 
-def _moments(explainer: Explainer, sample: DataFrame, code: str) -> pd.DataFrame:
+def _power_sums(explainer: Explainer, sample: DataFrame, code: str) -> np.ndarray:
+    """Per slot: the number of rows, and the sums of their absolute and squared attributions."""
     # A sample of a large table lies thinly in very many partitions.
     gathered = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
-    moments = (
+    by_slot = (
         explainer.long_form(explainer.explain(gathered, code, []), [])
-        .groupBy("slot", "feature")
-        .agg(
-            F.avg(F.abs(PHI)).alias("estimate"),
-            F.var_pop(F.abs(PHI)).alias("variance"),
-            F.count("*").alias("n_rows"),
-        )
+        .groupBy("slot")
+        .agg(F.count("*"), F.sum(F.abs(PHI)), F.sum(F.col(PHI) * F.col(PHI)))
     )
-    return fetch(moments, len(explainer.encoder.slots), "features").sort_by("slot").to_pandas()
+    sums = np.zeros((3, len(explainer.encoder.slots)))
+    slots, *columns = (column.to_numpy() for column in fetch(by_slot, sums.shape[1], "features"))
+    sums[:, slots] = columns
+    return sums
 
 
 def _attribution_ranges(model: TreeModel, n_slots: int) -> np.ndarray:
@@ -73,7 +80,13 @@ def _attribution_ranges(model: TreeModel, n_slots: int) -> np.ndarray:
     return ranges / model.divisor
 
 
-def _bernstein_bounds(variances: np.ndarray, ranges: np.ndarray, n_rows: int) -> np.ndarray:
-    """Errors of sample means that all hold at once (Audibert, Munos and Szepesvari, 2009)."""
-    confidence = math.log(3 * len(ranges) / RISK)
-    return np.sqrt(2 * variances * confidence / n_rows) + 3 * ranges * confidence / n_rows
+def _rows_needed(variances: np.ndarray, ranges: np.ndarray, error: float, risk: float) -> float:
+    """The sample size that has all means within ``error`` (Audibert, Munos and Szepesvari, 2009).
+
+    The bound for ``n`` rows is ``spread / sqrt(n) + reach / n``, a quadratic in ``sqrt(n)``.
+    """
+    if not error:
+        return math.inf if ranges.any() else 0.0
+    confidence = math.log(3 * len(ranges) / risk)
+    spread, reach = np.sqrt(2 * variances.clip(0) * confidence), 3 * ranges * confidence
+    return float(((spread + np.sqrt(spread**2 + 4 * reach * error)) / (2 * error)).max() ** 2)

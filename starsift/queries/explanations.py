@@ -84,9 +84,7 @@ def attribution_summary(
 ) -> DataFrame:
     """Every business's value and attribution for the forest's most important features."""
     explainer = stored_explainer(spark, data_dir, [FOREST])
-    rows = spread(modeling_table(spark, data_dir))
-    leading = explainer.leading_features(rows, FOREST, count)
-    return explainer.leading_values(explainer.explain(rows, FOREST, [KEY]), leading, KEY)
+    return explainer.summary(spread(modeling_table(spark, data_dir)), FOREST, count, KEY)
 
 
 def attribution_waterfall(

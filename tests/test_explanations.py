@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from starsift.config import DEFAULTS, override
+from starsift.config import DEFAULTS
 from starsift.jobs.explain import explain_stored_models
 from starsift.models.shapley import shapley_values
 from starsift.models.trees import LEAF, TreeModel
@@ -218,10 +218,9 @@ def test_the_job_reports_on_the_better_ensemble(spark, awkward_data, truth, scor
 
 
 def test_without_a_stored_background_one_is_drawn(spark, medium_data, out):
-    settings = override(DEFAULTS, {"explain": {"max_rows": 400}})
     table, nowhere = modeling_table_path(medium_data), f"{out.root}/nowhere"
-    report = explain_stored_models(table, medium_data, nowhere, out, settings).first()
-    assert (report.n_background, report.n_explained) == (1000, 400)
+    report = explain_stored_models(table, medium_data, nowhere, out).first()
+    assert (report.n_background, report.n_explained) == (1000, 6000)
 
 
 def test_the_explanation_job_says_what_is_missing(spark, small_data, out):
@@ -259,16 +258,37 @@ def test_importance_of_a_small_table_is_not_estimated_but_exact(spark, awkward_d
     np.testing.assert_allclose(estimates.estimate, exact, atol=1e-10)
 
 
-def test_importance_from_a_growing_sample_keeps_its_bound(spark, medium_data):
-    explainer = stored_explainer(spark, medium_data, ["rf"])
-    table = modeling_table(spark, medium_data)
+def test_importance_keeps_its_bound_from_part_of_the_rows_each_explained_once(
+    spark, large_data, monkeypatch
+):
+    explainer = stored_explainer(spark, large_data, ["rf"])
+    table = modeling_table(spark, large_data)
+    explain, explained = Explainer.explain, []
 
-    def estimate(rows):
-        return estimate_importance(explainer, rows, "rf", "business_id", 1, 0.5, sample_rows=100)
+    def noting(self, rows, *arguments):
+        explained.extend(rows.select("business_id").toArrow()[0].to_pylist())
+        return explain(self, rows, *arguments)
 
-    both = estimate(table).join(explainer.importance(table, ["rf"]), "feature").toPandas()
-    assert 0 < abs(both.estimate - both.mean_abs_phi).max() <= 0.5 * both.mean_abs_phi.max()
-    assert_same_rows(estimate(table.orderBy("latitude")), estimate(table))
+    def estimate(rows):
+        return estimate_importance(explainer, rows, "rf", "business_id", DEFAULTS.seed)
+
+    reordered = estimate(table.orderBy("latitude"))
+    monkeypatch.setattr(Explainer, "explain", noting)
+    estimates = estimate(table)
+    assert len(set(explained)) == len(explained) < table.count()
+    both = estimates.join(explainer.importance(table, ["rf"]), "feature").toPandas()
+    assert 0 < abs(both.estimate - both.mean_abs_phi).max() <= 0.05 * both.mean_abs_phi.max()
+    assert_same_rows(reordered, estimates)
+
+
+def test_the_strongest_effect_is_the_largest_attribution_of_its_row(spark, awkward_data):
+    explainer = stored_explainer(spark, awkward_data, ["rf"])
+    found = explainer.strongest_effects(modeling_table(spark, awkward_data), "rf", ["business_id"])
+    values = explanations.forest_attributions(spark, awkward_data).toPandas()
+    ranked = values.assign(size=-values.phi.abs().round(9)).sort_values(["size", "feature"])
+    both = found.toPandas().merge(ranked.drop_duplicates("business_id"), on="business_id")
+    assert len(both) == values.business_id.nunique() and (both.top_feature == both.feature).all()
+    np.testing.assert_allclose(both.top_phi, both.phi, atol=1e-12)
 
 
 def test_a_trained_forest_is_explained_in_full(spark, medium_data):
