@@ -51,6 +51,7 @@ FEATURE_NAMES = (
     *(f"distinct_hits_from_{tier:g}" for tier in EVIDENCE_TIERS),
     *(f"hit_density_from_{tier:g}" for tier in EVIDENCE_TIERS),
     "total_evidence",
+    "recurring_stem_evidence",
     "seed_density",
     "second_person_density",
     "addressed_hits",
@@ -106,7 +107,8 @@ class Lexicon:
     def __init__(self, terms: np.ndarray, evidence: np.ndarray) -> None:
         useful = np.flatnonzero(evidence >= EVIDENCE_TIERS[0])
         order = useful[np.argsort(terms[useful])]
-        self._terms, self._evidence = SortedKeys(terms[order]), evidence[order]
+        self._terms = SortedKeys(terms[order])
+        self._evidence = np.minimum(evidence[order], EVIDENCE_TIERS[-1])
         self._seeds, self._second_person = (
             SortedKeys(np.sort(Spelling.of(pa.array([listed])).hashes))
             for listed in (SEED_INSULTS, SECOND_PERSON)
@@ -122,16 +124,17 @@ class Lexicon:
             return np.bincount(owners[places], amounts, len(texts))
 
         seeds, addressing = (k.find(spelling.hashes)[0] for k in (self._seeds, self._second_person))
-        evidence = self._word_evidence(spelling, seeds)
+        evidence, recurring = self._weigh(spelling)
+        evidence[seeds] = EVIDENCE_TIERS[-1]
         hits = np.flatnonzero(evidence)
-        own_words = spelling.hashes[hits] + owners[hits].view(np.uint64)
-        distinct = hits[np.unique(own_words, return_index=True)[1]]
+        distinct = hits[_first_uses(spelling.hashes[hits], owners[hits])]
         distances = _distances(hits, addressing, owners)
         return np.column_stack(
             [
                 *(total(distinct, evidence[distinct] >= tier) for tier in EVIDENCE_TIERS),
                 *(total(hits, evidence[hits] >= tier) / n_words for tier in EVIDENCE_TIERS),
                 total(distinct, evidence[distinct]),
+                recurring + total(np.intersect1d(distinct, seeds)) * EVIDENCE_TIERS[-1],
                 total(seeds) / n_words,
                 total(addressing) / n_words,
                 total(hits, distances <= NEAR_WORDS),
@@ -143,14 +146,24 @@ class Lexicon:
             ]
         )
 
-    def _word_evidence(self, spelling: Spelling, seeds: np.ndarray) -> np.ndarray:
-        """Each word's strongest term, capped at the top tier, which seed insults are in."""
-        evidence = np.zeros(len(spelling.hashes))
+    def _weigh(self, spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's strongest term, and per text the most that a stem's further forms add."""
+        owners = spelling.words.owners
+        strongest, recurring = np.zeros(len(owners)), np.zeros(len(spelling.words.counts))
         for terms in spelling.terms():
             words, entries = self._terms.find(terms)
-            evidence[words] = self._evidence[entries].clip(evidence[words], EVIDENCE_TIERS[-1])
-        evidence[seeds] = EVIDENCE_TIERS[-1]
-        return evidence
+            strongest[words] = np.maximum(strongest[words], self._evidence[entries])
+            forms = _first_uses(spelling.hashes[words], owners[words])
+            pairs = entries[forms] * len(recurring) + owners[words[forms]]
+            pairs, n_forms = np.unique(pairs, return_counts=True)
+            entry, text = np.divmod(pairs, len(recurring))
+            np.maximum.at(recurring, text, (n_forms - 1) * self._evidence[entry])
+        return strongest, recurring
+
+
+def _first_uses(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """One place for each distinct word of each text."""
+    return np.unique(hashes + owners.view(np.uint64), return_index=True)[1]
 
 
 def _distances(places: np.ndarray, targets: np.ndarray, owners: np.ndarray) -> np.ndarray:

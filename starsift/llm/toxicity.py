@@ -29,8 +29,8 @@ FOLDS = 5
 THRESHOLD = 0.7
 
 # The share of its uses that a term has in toxic texts, if it marks them.
-_MARKER_PRECISION = 0.85
-_MAX_USES_PER_TEXT = 3
+_MARKER_PRECISION = 0.7
+_MAX_USES_PER_TEXT = 5
 _ROWS_PER_TASK = 2_000
 
 
