@@ -10,12 +10,17 @@ their joint text. A step therefore scores 0 after such a neighbour and -1 after
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from starsift.llm.piece_vocabulary import PieceVocabulary, character_hashes
 from starsift.llm.texts import ODD_MULTIPLIER
 
 BATCH_CHARACTERS = 1 << 16
+# Longer words are too rare to have others of their length to advance with.
+MAX_BATCHED_LENGTH = 512
 
 _MEMO_BITS = 20
 
@@ -39,7 +44,9 @@ class Segmenter:
         is_cut[word_starts] = True
         cuts = np.flatnonzero(is_cut)
         lengths, ends = np.diff(cuts), np.empty(len(hashes), np.int32)
-        for length in np.unique(lengths).tolist():
+        for at in np.flatnonzero(lengths > MAX_BATCHED_LENGTH):
+            ends[cuts[at] : cuts[at + 1]] = self._best_path_alone(hashes[cuts[at] : cuts[at + 1]])
+        for length in np.unique(lengths[lengths <= MAX_BATCHED_LENGTH]).tolist():
             starts, step = cuts[:-1][lengths == length], max(BATCH_CHARACTERS // length, 1)
             for first in range(0, len(starts), step):
                 places = starts[first : first + step] + np.arange(length)[:, None]
@@ -71,6 +78,35 @@ class Segmenter:
             word, end = word[end > 0], end[end > 0]
         return path
 
+    def _best_path_alone(self, word: np.ndarray) -> np.ndarray:
+        """The same recurrence for one very long word, edge by edge."""
+        lengths, steps = self._vocabulary.lengths.tolist(), {}
+        best = np.append(0, np.full(len(word), -np.inf)).astype(np.float32)
+        last_piece = np.full(len(word) + 1, self._vocabulary.unknown_id)
+        for end, piece in self._edges(word):
+            start = end - lengths[piece]
+            if (pair := (last_piece.item(start), piece)) not in steps:
+                steps[pair] = np.float32(self._step_scores(*np.reshape(pair, (2, 1)))[0])
+            if (total := best[start] + steps[pair]) > best[end]:
+                best[end], last_piece[end] = total, piece
+
+        path, end = np.full(len(word), -1), len(word)
+        while end:
+            path[end - 1] = piece = last_piece.item(end)
+            end -= lengths[piece]
+        return path
+
+    def _edges(self, word: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The end and id of each piece in a word: by end, and then the longest first."""
+        padded = np.append(np.zeros(self._longest - 1, np.uint64), word)
+        powers = ODD_MULTIPLIER ** np.arange(self._longest, dtype=np.uint64)
+        backwards = sliding_window_view(padded, self._longest)[:, ::-1]
+        for first in range(0, len(word), BATCH_CHARACTERS):
+            substrings = np.cumsum(backwards[first : first + BATCH_CHARACTERS] * powers, axis=1)
+            ids = self._vocabulary.ids_of(substrings[:, ::-1])
+            ids[ids[:, -1] < 0, -1] = self._vocabulary.unknown_id
+            yield from zip((np.nonzero(ids >= 0)[0] + first + 1).tolist(), ids[ids >= 0].tolist())
+
     def _step_scores(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         if self._vocabulary.merges is None:
             return self._vocabulary.scores[pieces]

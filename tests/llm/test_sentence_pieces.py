@@ -45,6 +45,7 @@ def test_a_unigram_model_gets_its_likeliest_segmentation(tmp_path):
     (tmp_path / "unigram.model").write_bytes(made_up_unigram_model())
     unigram, draw = PieceVocabulary.load(tmp_path / "unigram.model"), random.Random(1)
     texts = ["".join(draw.choices("aaabbbccc xé", k=n % 40)) for n in range(2000)]
+    texts += ["".join(draw.choices("abc", k=70_000)), "a" * 999]
     ids = PieceEncoder(unigram).encode(pa.array(texts))
     assert ids.to_pylist() == library(unigram).encode(texts)
     assert decode(ids, unigram).to_pylist() == library(unigram).decode(ids.to_pylist())
@@ -55,6 +56,7 @@ def test_a_bpe_model_gets_the_ids_of_its_merges_also_with_a_full_cache(vocabular
     model, draw, encoder = library(vocabulary), random.Random(2), PieceEncoder(vocabulary)
     pieces = [model.id_to_piece(id_).replace(SPACE, " ") for id_ in range(259, len(model))]
     runs = [unit * n + end for unit in " a-=.*0" for n in range(50) for end in ("", "the")]
+    runs += [" " * 999, "x" * 100_001, "".join(draw.choices("ACGT", k=70_000))]
     for choice in (pieces[:300], pieces[:3000], pieces):
         texts = runs + ["".join(draw.choices(choice, k=1 + n % 6)) for n in range(5000)]
         assert encoder.encode(pa.array(texts)).to_pylist() == model.encode(texts)
