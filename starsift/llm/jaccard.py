@@ -11,7 +11,8 @@ estimated cost, and a pair is verified only if it has that many matches.
 3. Each set is matched with the most central set of each of its prefix shingles. That connects a
    group of near copies with about one comparison per member.
 4. All pairs that still lie in different classes are matched, so no link is lost that could change
-   a class, and no pair within a class is ever made.
+   a class, and no pair within a class is ever made. Where very many sets share a shingle, a trial
+   against a few of them first connects those that the centre has missed.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ MAX_MATCHES = 8
 # Verifying a pair costs about as much as one prefix match for this many shingles.
 SHINGLES_PER_MATCH_COST = 16
 POSTINGS_PER_SALT = 256
+CROWDED_SALTS = 16
 PAIRS_PER_SALT = 10_000
 
 # Probing a twentieth more than the minimum also rules out sets with a little shared boilerplate.
@@ -113,7 +115,13 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
             return scratch.table(_verified(pairs, sets, similarity), "links")
 
         roots = merge_components(links_among(_with_centres(postings, similarity)), scratch)
-        remaining = _across_classes(postings, roots, similarity, scratch)
+        contested = _contested(postings, roots, scratch)
+        crowded = contested.where(F.col("salts") > CROWDED_SALTS)
+        if not crowded.isEmpty():
+            trial = _across_classes(crowded, similarity, first_salt_only=True)
+            roots = merge_components(links_among(trial), scratch, roots)
+            contested = _contested(postings, roots, scratch)
+        remaining = _across_classes(contested, similarity)
         roots = merge_components(links_among(remaining), scratch, roots)
 
         classes = scratch.table(to_roots(distinct.drop("key"), "set_no", roots), "classes")
@@ -241,14 +249,8 @@ def _with_centres(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(postings, centres, ["shingle"], "inner").where(distinct & _in_reach(similarity))
 
 
-def _across_classes(
-    postings: DataFrame, roots: DataFrame, similarity: Similarity, scratch: Scratch
-) -> DataFrame:
-    """Match all postings of one shingle that belong to different classes.
-
-    Only those outside the shingle's largest class look for partners, so that class is never
-    paired with itself. The postings of a common shingle are salted over many tasks.
-    """
+def _contested(postings: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings of shingles that several classes hold, with the ``largest`` of those."""
     rooted = postings.select("shingle", "posting", F.col("posting.set_no").alias("class_no"))
     rooted = scratch.table(to_roots(rooted, "class_no", roots), "rooted")
     mixed = (
@@ -262,17 +264,28 @@ def _across_classes(
         )
         .where(F.col("classes") > 1)
     )
-    contested = scratch.table(lookup(rooted, mixed, ["shingle"], "inner"), "contested")
+    return scratch.table(lookup(rooted, mixed, ["shingle"], "inner"), "contested")
+
+
+def _across_classes(
+    contested: DataFrame, similarity: Similarity, first_salt_only: bool = False
+) -> DataFrame:
+    """Match the postings of one shingle that belong to different classes.
+
+    Only those outside the shingle's largest class look for partners, so that class is never
+    paired with itself. The postings of a common shingle are salted over many tasks.
+    """
+    last_salt = F.lit(0) if first_salt_only else F.col("salts") - 1
     sought = contested.withColumn("salt", F.pmod(F.xxhash64("posting.set_no"), F.col("salts")))
     seeking = contested.where(F.col("class_no") != F.col("largest")).select(
         "shingle",
         F.col("posting").alias("other"),
         F.col("class_no").alias("other_class"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"),
+        F.explode(F.sequence(F.lit(0).cast("long"), last_salt)).alias("salt"),
     )
     once = (F.col("class_no") == F.col("largest")) | (F.col("class_no") < F.col("other_class"))
     # A fixed number of tasks: merging small partitions would bring the salts together again.
-    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(contested.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         sought.repartition(tasks, "shingle", "salt")
         .join(seeking.repartition(tasks, "shingle", "salt"), ["shingle", "salt"])
