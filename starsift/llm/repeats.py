@@ -27,7 +27,6 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,7 @@ from starsift.llm.documents import attach, map_slices, row_key, scan, text_bytes
 from starsift.llm.texts import flat_bytes, offsets_of, slices, sorted_distinct
 from starsift.plans.joins import lookup
 from starsift.plans.workspace import Scratch, shared_folder
+from starsift.sources.files import locate
 
 MIN_BYTES = 400
 WINDOWS_PER_PIECE = 112
@@ -251,9 +251,10 @@ def _round_files(spark: SparkSession) -> Callable[[], BinaryIO]:
     A store that is not mounted cannot rewrite a file hundreds of times. The rounds then go through
     buffers, which the bound on a collection keeps to about a megabyte.
     """
-    folder = urlparse(shared_folder(spark))
-    if folder.scheme in ("", "file"):
-        return partial(tempfile.TemporaryFile, dir=unquote(folder.path))
+    file_system, folder = locate(spark, shared_folder(spark))
+    if file_system.getUri().getScheme() == "file":
+        mounted_at = file_system.makeQualified(folder).toUri().getPath()
+        return partial(tempfile.TemporaryFile, dir=mounted_at)
     return io.BytesIO
 
 
