@@ -80,7 +80,8 @@ def _vote(good: np.ndarray | bool = False, bad: np.ndarray | bool = False) -> np
 
 
 def _plain_words(t: WordTraits) -> np.ndarray:
-    plain = t.share(t.has(LETTER) & ~t.has(SYMBOL) & ~t.shouted & ~t.stutters)
+    word_or_number = t.has(LETTER) & ~t.has(SYMBOL) | t.has(DIGIT)
+    plain = t.share(word_or_number & ~t.shouted & ~t.stutters)
     return _vote(good=plain >= 0.75, bad=plain < 0.6)
 
 
@@ -106,7 +107,7 @@ LABELLERS: dict[str, Callable[[WordTraits], np.ndarray]] = {
     "function_words": _function_words,
     "vocabulary": _vocabulary,
     "symbols": lambda t: _vote(bad=t.share(t.has(SYMBOL)) > 0.25),
-    "letterless": lambda t: _vote(bad=t.share(~t.has(LETTER)) > 0.35),
+    "letterless": lambda t: _vote(bad=(t.share(~t.has(LETTER)) > 0.35) & (t.words.counts >= 30)),
     "shouting": lambda t: _vote(bad=t.share(t.shouted) > 0.5),
     "exclaiming": lambda t: _vote(bad=t.share(t.has(EXCLAMATION)) > 0.5),
     "stuttering": lambda t: _vote(bad=t.share(t.stutters) > 0.3),

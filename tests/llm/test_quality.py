@@ -35,6 +35,7 @@ def test_accuracies_are_recovered_from_votes_alone():
 def test_junk_and_blank_texts_go_and_odd_prose_stays(spark):
     clean = [row for row in odd_rows() if row[0] in (None, -3, -5, -7) and row[1]]
     clean += [(n, prose(n, 10 + n)) for n in range(100)]
+    clean += [(n, f"{prose(n, 4)} +1 (555) 555-0{n}") for n in range(140, 160)]
     junk = [(-1, None), (-2, ""), (None, " \n"), *((n, made_up_junk(n)) for n in range(100, 140))]
     docs = documents(spark, clean + junk)
     found = score_quality(docs, fit_quality_model(docs, max_training_rows=60))
