@@ -7,7 +7,7 @@ estimated cost, and a pair is verified only if it has that many matches.
 
 1. Sets with too many shingles of their own to be similar to any other are ruled out, and equal
    sets count once.
-2. The others are ordered by exact shingle frequencies and choose their prefixes.
+2. Exact shingle frequencies among the others rule out more, and the rest choose their prefixes.
 3. Each set is matched with the most central set of each of its prefix shingles. That connects a
    group of near copies with about one comparison per member.
 4. All pairs that still lie in different classes are matched, so no link is lost that could change
@@ -107,8 +107,11 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rows = scratch.table(summaries.drop("probe"), "rows")
         scratch.drop(summaries)
 
-        sets = scratch.table(_whole_sets(docs, distinct, similarity), "sets")
-        postings = scratch.table(prefix_postings(sets, similarity, scratch), "postings")
+        whole_sets = scratch.table(_whole_sets(docs, distinct, similarity), "sets")
+        census = scratch.table(shingle_census(whole_sets), "census")
+        sets = scratch.table(_within_slack(whole_sets, census, similarity), "viable")
+        postings = scratch.table(prefix_postings(sets, census, similarity), "postings")
+        scratch.drop(whole_sets, census)
 
         def links_among(matches: DataFrame) -> DataFrame:
             pairs = scratch.table(_candidates(matches), "candidates")
@@ -189,7 +192,26 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return list_array(np.concatenate(arrays), offsets_of(list(map(len, arrays))))
 
 
-def prefix_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def shingle_census(sets: DataFrame) -> DataFrame:
+    """The ``holders`` of each shared ``shingle``, and per ``owner`` its number of private ones."""
+    is_shared = F.col("holders") > 1
+    shingle, owner = F.when(is_shared, F.col("shingle")), F.when(~is_shared, F.col("first"))
+    return (
+        sets.select("set_no", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("set_no").alias("first"))
+        .groupBy(shingle.alias("shingle"), owner.alias("owner"))
+        .agg(F.sum("holders").alias("holders"))
+    )
+
+
+def _within_slack(sets: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
+    private = census.where(F.col("owner").isNotNull())
+    too_many = F.col("holders") > similarity.slack(F.col("size"))
+    return sets.join(private, (F.col("set_no") == F.col("owner")) & too_many, "left_anti")
+
+
+def prefix_postings(sets: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each shared shingle in the prefix that a set has chosen.
 
     The ``posting`` holds the set, its ``size``, the number of ``matches`` that its prefix
@@ -197,9 +219,9 @@ def prefix_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
     set whose shingles the most other sets hold.
     """
     held = sets.select("set_no", "size", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    counts = census.where(F.col("shingle").isNotNull()).drop("owner")
     ordered = (
-        lookup(held, scratch.table(counts, "frequencies"), ["shingle"], "inner")
+        lookup(held, counts, ["shingle"], "inner")
         .groupBy("set_no", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"),
@@ -208,11 +230,8 @@ def prefix_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) -
     )
     # Shingles that no other set holds sort first: they use up the prefix and cost nothing.
     private = F.col("size") - F.size("shared")
-    chosen = (
-        ordered.withColumn("spare", similarity.slack(F.col("size")) - private)
-        .where(F.col("spare") >= 0)
-        .withColumn("matches", _cheapest_matches(similarity))
-    )
+    spare = similarity.slack(F.col("size")) - private
+    chosen = ordered.withColumn("spare", spare).withColumn("matches", _cheapest_matches(similarity))
     prefix = F.slice(F.col("shared.shingle"), F.lit(1), F.col("spare") + F.col("matches"))
     kept = ["set_no", "size", "matches", "centrality", F.size("shared").alias("n_shared")]
     after = (F.col("n_shared") - F.col("place") - 1).alias("after")
