@@ -112,35 +112,37 @@ def attach(rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     A Bloom filter of bounded size keeps most rows without a note out of the shuffle. It only
     saves work: as it fills up, the plan turns into a plain join. ``how`` is ``inner`` or ``left``.
     """
-    noted = _filtered(rows, notes, "left_semi").join(notes.hint("shuffle_hash"), "key", how)
+    words, may_have_key = _key_filter(notes)
+    noted = rows.join(words, may_have_key, "left_semi").join(notes.hint("shuffle_hash"), "key", how)
     if how == "inner":
         return noted
-    return noted.unionByName(_filtered(rows, notes, "left_anti"), allowMissingColumns=True)
+    return noted.unionByName(rows.join(words, may_have_key, "left_anti"), allowMissingColumns=True)
 
 
-def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that stay, by one ``kept`` flag per contested ``key``.
+def apply_verdicts(docs: DataFrame, verdicts: DataFrame, blanks_stay: bool = False) -> DataFrame:
+    """The documents that stay, by one ``kept`` flag for each ``key`` that has a duplicate.
 
-    Rows without a verdict all stay. Of the rows that share a kept key, one does.
+    Rows without a verdict stay, and so does one of the rows that share a kept key. Pass
+    ``blanks_stay`` if texts without words are nobody's duplicate, not even when a row is repeated.
     """
-    rows = docs.select(row_key(), F.struct("*").alias("row"))
-    keepers = verdicts.where("kept")
-    untouched = _filtered(rows, verdicts, "left_anti")
-    falsely_suspected = _filtered(rows, verdicts, "left_semi").join(verdicts, "key", "left_anti")
-    once_each = _filtered(rows, keepers, "left_semi").dropDuplicates(["key"])
-    kept = once_each.join(keepers, "key", "left_semi")
-    return untouched.union(falsely_suspected).union(kept).select("row.*")
+    judged = _raw_text().rlike(r"\S") if blanks_stay else F.lit(True)
+    rows = docs.select(row_key(), judged.alias("judged"), F.struct("*").alias("row"))
+    words, may_have_key = _key_filter(verdicts)
+    is_suspect = may_have_key & F.col("judged")
+    suspects = rows.join(words, is_suspect, "left_semi").dropDuplicates(["key"])
+    cleared = suspects.join(verdicts.where(~F.col("kept")), "key", "left_anti")
+    return rows.join(words, is_suspect, "left_anti").union(cleared).select("row.*")
 
 
 def _raw_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The rows that may have one of the keys (``left_semi``), or surely do not (``left_anti``)."""
+def _key_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A Bloom filter as a small table, and the join condition that a row's key may be in it."""
     word = F.pmod(F.xxhash64("key"), F.lit(FILTER_WORDS))
     bit = "shiftleft(1L, int(shiftright(xxhash64(key), {}) & 63))"
     bits = F.expr(" | ".join(bit.format(shift) for shift in (32, 40, 48)))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     present = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), present, how)
+    return F.broadcast(words), present

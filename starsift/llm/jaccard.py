@@ -97,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     contested = _classified(docs, similarity).where(F.col("component_size") > 1)
     verdicts = contested.groupBy("key").agg(F.bool_or("kept").alias("kept"))
     scratch = Scratch(docs.sparkSession, "near")
-    return apply_verdicts(docs, scratch.table(verdicts, "verdicts", keep=True))
+    return apply_verdicts(docs, scratch.table(verdicts, "verdicts", keep=True), blanks_stay=True)
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
