@@ -30,13 +30,13 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < cores * BYTES_PER_BUSY_CORE
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input over all cores before costly per-row work.
 
-    A large input already has enough splits and is not shuffled.
+    A large input already has enough splits and is not shuffled. Dealing by a key spares a sort.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows) else rows
+    return rows.repartition(cores, *unique_key) if is_small(rows) else rows
 
 
 def fetch(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
