@@ -325,9 +325,13 @@ def _in_reach(similarity: Similarity) -> Column:
 
 
 def _candidates(matches: DataFrame) -> DataFrame:
-    """The pairs of sets with as many matches as both their prefixes guarantee."""
+    """The pairs of sets with as many matches as both their prefixes guarantee.
+
+    Which of two sets finds the other differs from shingle to shingle, so both directions add up.
+    """
+    ends = "posting.set_no", "other.set_no"
     return (
-        matches.groupBy(F.col("posting.set_no").alias("a"), F.col("other.set_no").alias("b"))
+        matches.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .agg((F.count("*") >= F.min(_required())).alias("enough"))
         .where("enough")
         .drop("enough")
