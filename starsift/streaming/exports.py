@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,15 +73,13 @@ class StateRateStream:
 
     A new version must withdraw the one it replaces, which a streaming aggregation cannot do. The
     latest version of each business is therefore kept in keyed state, and a batch adds to the totals
-    only what it changes there. Businesses share ``buckets`` state entries by hash, and a batch
-    loads just those that it touches. Choose about one for every thousand businesses before the
-    first start; the number cannot change afterwards.
+    only what it changes there. Each business has one small state row, and a batch reads and writes
+    just the rows of the businesses that it holds.
     """
 
     spark: SparkSession
     folder: str
     settings: PrepareSettings = DEFAULTS.prepare
-    buckets: int = 512
 
     def start(self, lines: DataFrame, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Start or resume the job."""
@@ -93,12 +90,11 @@ class StateRateStream:
             .withColumn("exported_at", F.unix_micros("exported_at"))
             .fillna(dict.fromkeys(VERSION_COLUMNS, _BEFORE_EVERYTHING))
             .transform(lambda versions: versions.mapInPandas(_batch_winners, versions.schema))
-            .withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(self.buckets)))
-            .groupBy("bucket")
+            .groupBy(KEY)
             .applyInPandasWithState(
-                _replace_versions,
+                _replace_version,
                 "state string, n_businesses bigint, n_high bigint",
-                "latest_versions string",
+                "exported_at bigint, line_id bigint, state string, is_high int",
                 "append",
                 GroupStateTimeout.NoTimeout,
             )
@@ -128,22 +124,20 @@ def _batch_winners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.sort_values(list(VERSION_COLUMNS)).drop_duplicates(KEY, keep="last")
 
 
-def _replace_versions(
-    _: tuple, batches: Iterator[pd.DataFrame], bucket: GroupState
+def _replace_version(
+    _: tuple, batches: Iterator[pd.DataFrame], business: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep each business's latest version, counting it in and the one that it replaces out."""
-    latest = json.loads(bucket.get[0]) if bucket.exists else {}
-    for batch in batches:
-        changes = []
-        columns = (batch[name].tolist() for name in (KEY, *VERSION_COLUMNS, "state", LABEL))
-        for business, *version, state, is_high in zip(*columns):
-            if business in latest:
-                *known_version, known_state, was_high = latest[business]
-                if version <= known_version:
-                    continue
-                changes.append((known_state, -1, -was_high))
-            latest[business] = [*version, state, is_high]
-            changes.append((state, 1, is_high))
-        if changes:
-            yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
-    bucket.update((json.dumps(latest),))
+    """Keep a business's latest version, counting it in and the one that it replaces out."""
+    *version, state, is_high = max(
+        row
+        for batch in batches
+        for row in zip(*(batch[name].tolist() for name in (*VERSION_COLUMNS, "state", LABEL)))
+    )
+    changes = [(state, 1, is_high)]
+    if business.exists:
+        *known_version, known_state, was_high = business.get
+        if version <= known_version:
+            return
+        changes.append((known_state, -1, -was_high))
+    business.update((*version, state, is_high))
+    yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, and across stops and replays."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +12,7 @@ from starsift.queries import streams, streams_sql
 from starsift.schema import EXPORT_LINE_SCHEMA
 from starsift.streaming.exports import FlattenStream
 from starsift.streaming.runtime import read_stream
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 each_stream = pytest.mark.parametrize(
     ("query", "source", "statement"),
@@ -66,3 +68,24 @@ def test_malformed_lines_are_quarantined_once(spark, awkward_data, tmp_path):
     quarantine = job.quarantine().toPandas()
     assert quarantine.line_id.is_unique
     assert '{"business_id":"with-a-tail"} tail' in set(quarantine.rejected_line)
+
+
+def test_each_business_has_one_state_row_with_its_latest_version(spark, tmp_path):
+    def deliver(*versions):
+        # Made-up export lines.
+        rows = [
+            (line_id, day and datetime(2024, 1, day), json.dumps(dict(zip(fields, record))))
+            for line_id, day, *record in versions
+        ]
+        lines = spark.createDataFrame(rows, "line_id bigint, exported_at timestamp, line string")
+        lines.coalesce(2).write.mode("append").parquet(f"{tmp_path}/business_lines.parquet")
+        return tuples(streams.stream_state_rates(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    fields = "business_id", "state", "stars"
+    first = deliver((1, 2, "a", "PA", 5), (2, 2, "b", "NV", 3), (3, None, "c", "NV", 4))
+    assert first == [("NV", 2, 1, 0.5), ("PA", 1, 1, 1.0)]
+    moved, late, repeated = (4, 3, "a", "NV", 2), (5, 1, "b", "FL", 5), (3, None, "c", "NV", 4)
+    assert deliver(moved, late, repeated) == [("NV", 3, 1, 1 / 3)]
+    stored = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
+    held = stored.select("key.business_id", "value.groupState.*").drop("exported_at")
+    assert tuples(held) == [("a", 4, "NV", 0), ("b", 2, "NV", 0), ("c", 3, "NV", 1)]
