@@ -1,6 +1,8 @@
 """Attributions and the reports drawn from them, against brute-force Shapley values."""
 
+import gc
 import json
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -63,6 +65,21 @@ def test_random_trees_with_repeated_features_and_values_on_thresholds(depth):
         )
 
 
+def test_a_batch_is_freed_without_waiting_for_the_garbage_collector():
+    random = np.random.default_rng(0)
+    model, rows = as_model(random_tree(random, 4)), random.normal(size=(10_000, 20))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        for _ in range(10):
+            shapley_values(model, rows, rows[:50])
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert held < rows.nbytes
+
+
 def explain_slowly(data_dir, code, table):
     slots = read_pandas(data_dir, "encoder_slots")
     values = brute_force.encode(table, slots).sort_index()
