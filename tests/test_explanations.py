@@ -5,6 +5,7 @@ import json
 import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pytest
 
 from starsift.config import DEFAULTS
 from starsift.jobs.explain import explain_stored_models
+from starsift.models import shapley
 from starsift.models.shapley import shapley_values
 from starsift.models.trees import LEAF, TreeModel
 from starsift.operators.attribution import Explainer
@@ -80,6 +82,21 @@ def test_a_batch_is_freed_without_waiting_for_the_garbage_collector():
     assert held < rows.nbytes
 
 
+@pytest.mark.parametrize("room", [0, shapley.MAX_KEPT_BYTES])
+def test_later_batches_reuse_the_tables_that_there_is_room_for(room, monkeypatch):
+    monkeypatch.setattr(shapley, "MAX_KEPT_BYTES", room)
+    random = np.random.default_rng(1)
+    tree = random_tree(random, 8)
+    first, second, background = random.integers(4, size=(3, 12, 5)).astype(float)
+    explainer = shapley.TreeShapley(as_model(tree), background)
+    explainer.values(first)
+    with mock.patch.object(shapley, "_with_tables", wraps=shapley._with_tables) as make_tables:
+        found = explainer.values(second)
+    assert make_tables.called == (room == 0)
+    expected = brute_force.shapley_by_blending(tree, second, background)
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
 def explain_slowly(data_dir, code, table):
     slots = read_pandas(data_dir, "encoder_slots")
     values = brute_force.encode(table, slots).sort_index()
