@@ -31,6 +31,10 @@ from starsift.streaming.runtime import CATCH_UP, Trigger, first_arrivals, launch
 _CHANGE_COLUMNS = ["state", "n_businesses", "n_high"]
 _BEFORE_EVERYTHING = -(2**63)
 
+# Making a frame costs more than the rest of an update, so a task shares those of equal changes.
+_FRAMES: dict[tuple, pd.DataFrame] = {}
+_MAX_FRAMES = 4096
+
 
 @dataclass(frozen=True)
 class FlattenStream:
@@ -90,6 +94,8 @@ class StateRateStream:
             .withColumn("exported_at", F.unix_micros("exported_at"))
             .fillna(dict.fromkeys(VERSION_COLUMNS, _BEFORE_EVERYTHING))
             .transform(lambda versions: versions.mapInPandas(_batch_winners, versions.schema))
+            # Every column costs a conversion to pandas for each business, so the fields share one.
+            .select(KEY, F.concat_ws(" ", *VERSION_COLUMNS, LABEL, "state").alias("version"))
             .groupBy(KEY)
             .applyInPandasWithState(
                 _replace_version,
@@ -129,9 +135,7 @@ def _replace_version(
 ) -> Iterator[pd.DataFrame]:
     """Keep a business's latest version, counting it in and the one that it replaces out."""
     *version, state, is_high = max(
-        row
-        for batch in batches
-        for row in zip(*(batch[name].tolist() for name in (*VERSION_COLUMNS, "state", LABEL)))
+        _read_version(text) for batch in batches for text in batch["version"].tolist()
     )
     changes = [(state, 1, is_high)]
     if business.exists:
@@ -140,4 +144,17 @@ def _replace_version(
             return
         changes.append((known_state, -1, -was_high))
     business.update((*version, state, is_high))
-    yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
+    yield _as_frame(*changes)
+
+
+def _read_version(text: str) -> tuple[int, int, str, int]:
+    exported_at, line_id, is_high, state = text.split(" ", 3)
+    return int(exported_at), int(line_id), state, int(is_high)
+
+
+def _as_frame(*changes: tuple[str, int, int]) -> pd.DataFrame:
+    if changes not in _FRAMES:
+        if len(_FRAMES) >= _MAX_FRAMES:
+            _FRAMES.clear()
+        _FRAMES[changes] = pd.DataFrame(list(changes), columns=_CHANGE_COLUMNS)
+    return _FRAMES[changes]

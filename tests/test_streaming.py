@@ -1,16 +1,18 @@
 """Streams give the batch answer whatever the order of arrival, and across stops and replays."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from starsift.queries import streams, streams_sql
 from starsift.schema import EXPORT_LINE_SCHEMA
-from starsift.streaming.exports import FlattenStream
+from starsift.streaming.exports import FlattenStream, StateRateStream
 from starsift.streaming.runtime import read_stream
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -89,3 +91,17 @@ def test_each_business_has_one_state_row_with_its_latest_version(spark, tmp_path
     stored = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
     held = stored.select("key.business_id", "value.groupState.*").drop("exported_at")
     assert tuples(held) == [("a", 4, "NV", 0), ("b", 2, "NV", 0), ("c", 3, "NV", 1)]
+
+
+def test_a_version_reaches_its_business_whole_in_one_column(spark, tmp_path, capsys):
+    # Made-up export lines.
+    versions = [(9, "a", "PA"), (10, "a", "new  south 1"), (-3, "b", "é"), (-20, "b", "NV")]
+    for line_id, key, state in versions:
+        line = json.dumps({"business_id": key, "state": state, "stars": 5})
+        pq.write_table(pa.table({"line_id": [line_id], "line": [line]}), tmp_path / f"{line_id}")
+    job = StateRateStream(spark, f"{tmp_path}/_out")
+    query = job.start(read_stream(spark, str(tmp_path), EXPORT_LINE_SCHEMA))
+    query.awaitTermination()
+    assert tuples(job.rates()) == [("NEW SOUTH 1", 1, 1, 1.0), ("É", 1, 1, 1.0)]
+    query.explain()
+    assert re.search(r"_replace_version\(business_id#\d+, version#\d+\)", capsys.readouterr().out)
