@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.schema import KEY
@@ -15,16 +15,11 @@ UPDATED = "updated"
 INSERTED = "inserted"
 
 
-def _latest(versions: DataFrame, *also: Column) -> DataFrame:
-    fields = F.struct(*[name for name in versions.columns if name != KEY])
-    return versions.groupBy(KEY).agg(
-        F.max_by(fields, F.struct(*VERSION_COLUMNS)).alias("latest"), *also
-    )
-
-
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per business. Each task picks its own winner first, so many versions do no harm."""
-    return _latest(versions).select(KEY, "latest.*")
+    fields = F.struct(*[name for name in versions.columns if name != KEY])
+    latest = F.max_by(fields, F.struct(*VERSION_COLUMNS)).alias("latest")
+    return versions.groupBy(KEY).agg(latest).select(KEY, "latest.*")
 
 
 def as_first_version(snapshot: DataFrame) -> DataFrame:
@@ -41,15 +36,26 @@ def as_first_version(snapshot: DataFrame) -> DataFrame:
 def merge_versions(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge ``latest_versions`` of a delivery into the current table, whole record by record.
 
-    Both sides have one row per business, so neither join can be skewed, and when the delivery is
-    small the rows that it does not touch pass through without a shuffle.
+    Each side learns from the other's keys and versions alone which of its rows stay, so no record
+    is shuffled twice. Both have one row per business, so neither join can be skewed, and when the
+    delivery is small the current records pass through without a shuffle.
     """
-    arrived = arrivals.select(KEY)
-    rivals = current.join(arrived, KEY, "left_semi").unionByName(
-        arrivals.withColumn("origin", F.lit(INSERTED))
+    version = F.struct(*VERSION_COLUMNS)
+    arrived = arrivals.select(F.col(KEY).alias("_key"), version.alias("_version"))
+    is_same = F.col(KEY) == F.col("_key")
+    rivals = (
+        current.join(arrived, is_same, "left_semi")
+        .groupBy(KEY)
+        .agg(
+            F.max(version).alias("_version"),
+            F.bool_or(F.col("origin") != INSERTED).alias("_in_snapshot"),
+        )
     )
-    origin = F.when(F.bool_and(F.col("origin") == INSERTED), INSERTED).otherwise(UPDATED)
-    merged = _latest(rivals, origin.alias("origin")).select(
-        KEY, F.col("latest").withField("origin", F.col("origin")).alias("latest")
+    winners = (
+        arrivals.join(rivals, KEY, "left")
+        .where(F.col("_version").isNull() | (version >= F.col("_version")))
+        .withColumn("origin", F.when(F.col("_in_snapshot"), UPDATED).otherwise(INSERTED))
+        .drop("_version", "_in_snapshot")
     )
-    return current.join(arrived, KEY, "left_anti").unionByName(merged.select(KEY, "latest.*"))
+    unbeaten = current.join(arrived, is_same & (version <= F.col("_version")), "left_anti")
+    return unbeaten.unionByName(winners)
