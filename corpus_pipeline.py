@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
 but the last return the columns that they were given, extra ones included. Nulls, repeated rows and
 empty tables are treated as the operators in ``starsift.llm`` describe.
+
+The stages send texts to Python in small batches. A stage's result is computed after it returns, so
+one that is called on its own leaves that limit set in the session; ``run`` lifts it again.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import exact_dedup, jaccard, packing, pii, quality
+from starsift.llm.documents import limit_batches, limited_batches
 from starsift.llm.tokenizer_files import BYTE_LEVEL_VOCABULARY, vocabulary_path
 from starsift.plans.workspace import Scratch
 from starsift.sources.tables import named_table
@@ -18,26 +22,31 @@ from starsift.sources.tables import named_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learned from these documents rejects, and null or blank texts."""
+    limit_batches(spark)
     return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep one row with the largest id."""
+    limit_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their five-word shingles, keep one row with the smallest id."""
+    limit_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, disguised or not, by marks. Every row stays."""
+    limit_batches(spark)
     return pii.redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per piece of a document: its token ids, their checksum and its place in a sequence."""
+    limit_batches(spark)
     pieces = packing.cut_documents(docs, vocabulary_path(BYTE_LEVEL_VOCABULARY))
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -54,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each reading the last one's Parquet files."""
     docs = named_table(spark, sf_dir, "documents")
-    with Scratch(spark, "corpus") as scratch:
+    with limited_batches(spark), Scratch(spark, "corpus") as scratch:
         for name, stage in STAGES:
             docs = scratch.table(stage(spark, docs, sf_dir), name, keep=name == STAGES[-1][0])
     return docs

@@ -1,6 +1,10 @@
 """Packing against a plain best fit and against the tokenizer library."""
 
+import gc
+import multiprocessing
+import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,19 @@ def expected_pieces(rows):
             yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
 
+def megabytes_after_each_encoder(count):
+    definition = vocabulary_path(BYTE_LEVEL_VOCABULARY).read_text("utf-8")
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), (10_000, 24), np.uint8)
+    texts, sizes = pa.array([b" ".join(map(bytes, letters)).decode()]), []
+    for _ in range(count):
+        TextEncoder(definition).encode(texts)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        status = Path("/proc/self/status").read_text()
+        sizes.append(int(re.search(r"RssAnon:\s+(\d+)", status)[1]) / 1024)
+    return sizes
+
+
 def assert_gapless(pieces):
     pieces = pieces.sort_values("offset")
     ends = pieces.groupby("sequence_id").length.cumsum()
@@ -65,6 +82,12 @@ def test_cached_words_get_the_ids_of_the_whole_text(name):
     agrees()
 
 
+def test_a_worker_does_not_grow_with_the_encoders_it_has_used():
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        sizes = worker.apply(megabytes_after_each_encoder, [25])
+    assert min(sizes[-5:]) - min(sizes[5:10]) < 25
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_exact_fits_end_up_whole_in_their_sequences(spark):
     rows = [*odd_rows(), *((n, " a" * n) for n in (1022, 1023, 1024, 2047, 2048))]

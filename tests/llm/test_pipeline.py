@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, and all operators on an empty table."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -9,6 +10,14 @@ from starsift.llm import queries
 from starsift.llm.tokenizer_files import BYTE_LEVEL_VOCABULARY, vocabulary_path
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def lift_batch_limit(spark):
+    yield
+    spark.conf.unset(BATCH_LIMIT)
+
 
 def test_every_stage_takes_effect(spark, tmp_path):
     # The address is made up for the test.
@@ -45,6 +54,26 @@ def test_filters_pass_odd_rows_and_clashing_columns_through(spark, stage, droppe
     assert in_any_order(kept.collect()) == in_any_order(expected.collect())
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_a_stage_has_long_texts_sent_whole_in_small_batches(spark, stage):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [sum(map(len, batch["text"].to_pylist()))]})
+
+    stage(spark, documents(spark, [(1, prose(1, 50))]), "unused")
+    texts = spark.range(0, 201, 1, 1).selectExpr("repeat('a', if(id = 0, 9e6, 1e5)) AS text")
+    first, *others = (row.size for row in texts.mapInArrow(measure, "size long").collect())
+    assert first == 9_000_000 and sum(others) == 20_000_000 and max(others) < 4_000_000
+
+
+@pytest.mark.parametrize("own_limit", [None, "1m"])
+def test_a_run_leaves_the_batch_limit_as_it_found_it(spark, empty_data, own_limit):
+    if own_limit:
+        spark.conf.set(BATCH_LIMIT, own_limit)
+    corpus_pipeline.run(spark, empty_data)
+    assert spark.conf.get(BATCH_LIMIT, None) == own_limit
+
+
 @pytest.fixture(scope="module")
 def empty_data(spark, small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
